@@ -9,12 +9,19 @@ shared checkpoint folder and return what they read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from silverline.operators import cleaning, conform, enrich
+from silverline.plans import audit, backfill, loads, runs
 from silverline.plans.transform import silver_transform as _silver_transform
 from silverline.schema import as_raw
-from silverline.session import join_path, pin_utc
+from silverline.session import join_path, pin_utc, scratch_dir
+from silverline.sources import ledger
+from silverline.sources.marks import MarkStore, current_marks
+from silverline.sources.tables import APPEND, REPLACE, raw_table, silver_table, write_sorted_silver
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -103,3 +110,170 @@ def conform_silver_types(spark: SparkSession, tables_dir: str, cap: int = cleani
 def silver_rejects(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
     """Silver rows the target cannot hold, with the reason."""
     return conform.silver_rejects(silver_transform(spark, tables_dir, cap))
+
+
+# --- runs, marks and stores -------------------------------------------------
+
+MARK = runs.DEFAULT_MARK
+MARK_EXPRESSION = runs.DEFAULT_MARK_EXPRESSION
+CUT = "2026-03-17 00:00:00"
+
+
+def _warehouse(spark: SparkSession, label: str) -> runs.Warehouse:
+    return runs.Warehouse.at(spark, scratch_dir(spark, label))
+
+
+def _greatest_time(df: DataFrame) -> dt.datetime | None:
+    return df.agg(F.max("event_time")).first()[0]
+
+
+def _parse_time(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text)
+
+
+def full_snapshot(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """The silver table after one full snapshot over all raw events."""
+    wh = _warehouse(spark, "full-snapshot")
+    runs.run_full_snapshot(spark, raw_events(spark, tables_dir), wh, cap)
+    return wh.silver.read()
+
+
+def incremental_load(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """The silver rows one incremental run appends above the stored mark of ``hwm_state``."""
+    wh = _warehouse(spark, "incremental-load")
+    wh.marks.append(read_table(spark, tables_dir, "hwm_state"))
+    runs.run_incremental(spark, raw_events(spark, tables_dir), wh, cap)
+    return wh.silver.read()
+
+
+def run_metrics(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """Rows read, written and rejected, write mode and seconds of a full snapshot."""
+    wh = _warehouse(spark, "run-metrics")
+    metrics = runs.run_full_snapshot(spark, raw_events(spark, tables_dir), wh, cap)
+    return metrics.to_frame(spark).select("rows_read", "rows_written", "rows_rejected", "write_mode", "seconds")
+
+
+def empty_batch_guard(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """Metrics of an incremental run whose mark is already the greatest time: nothing read or written."""
+    raw = raw_events(spark, tables_dir)
+    wh = _warehouse(spark, "empty-batch")
+    wh.marks.set(MARK, _greatest_time(raw), MARK_EXPRESSION)
+    metrics = runs.run_incremental(spark, raw, wh, cap)
+    return metrics.to_frame(spark).select("rows_read", "rows_written", "write_mode")
+
+
+def count_reconciliation(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """Raw row count beside the silver row count after a full snapshot."""
+    raw = raw_events(spark, tables_dir)
+    wh = _warehouse(spark, "counts")
+    runs.run_full_snapshot(spark, raw, wh, cap)
+    return audit.count_reconciliation(spark, raw, wh.silver)
+
+
+def hwm_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current mark of every stored name."""
+    return current_marks(read_table(spark, tables_dir, "hwm_state"))
+
+
+def hwm_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marks after setting ``events_hwm``, clearing ``events_hwm_backfill`` and setting ``new_hwm``."""
+    store = MarkStore(spark, scratch_dir(spark, "marks"))
+    store.append(read_table(spark, tables_dir, "hwm_state"))
+    store.set("events_hwm", _parse_time("2026-03-25 00:00:00"), MARK_EXPRESSION)
+    store.clear("events_hwm_backfill")
+    store.set("new_hwm", _parse_time("2026-03-02 12:00:00"), MARK_EXPRESSION)
+    return store.current()
+
+
+def _scan_bounds(spark: SparkSession, tables_dir: str, name: str):
+    raw = raw_events(spark, tables_dir)
+    marks = current_marks(read_table(spark, tables_dir, "hwm_state"))
+    found = marks.where(F.col("name") == F.lit(name)).collect()
+    lo = found[0]["value"] if found else None
+    hi = _greatest_time(raw)
+    return raw, lo, hi
+
+
+def hwm_scan(spark: SparkSession, tables_dir: str, name: str = MARK) -> DataFrame:
+    """Raw rows above the stored mark and up to the greatest time present (bounds pushed to the scan)."""
+    raw, lo, hi = _scan_bounds(spark, tables_dir, name)
+    if hi is None:
+        return raw.limit(0)
+    return raw.where(runs.mark_bounds(F.col("event_time"), lo, hi))
+
+
+def hwm_advance(spark: SparkSession, tables_dir: str, name: str = MARK) -> DataFrame:
+    """The next mark: the greatest time the scan reads, or the current mark when it reads nothing."""
+    raw, lo, hi = _scan_bounds(spark, tables_dir, name)
+    scanned = raw.where(runs.mark_bounds(F.col("event_time"), lo, hi))
+    top = _greatest_time(scanned) if hi is not None else None
+    value = top if top is not None else lo
+    schema = "name string, value timestamp_ntz"
+    return spark.createDataFrame([(name, value)], schema)
+
+
+def reset_state(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """Row counts of the raw table, the silver table and live marks after a reset (all zero)."""
+    raw = raw_events(spark, tables_dir)
+    root = scratch_dir(spark, "reset")
+    raw_store = raw_table(spark, join_path(root, "raw"))
+    raw_store.write(raw, REPLACE)
+    wh = runs.Warehouse.at(spark, join_path(root, "warehouse"))
+    wh.marks.append(read_table(spark, tables_dir, "hwm_state"))
+    runs.run_full_snapshot(spark, raw_store.read(), wh, cap)
+    loads.reset_state(raw_store, wh.silver, wh.marks)
+    return loads.store_counts(spark, raw_store, wh.silver, wh.marks)
+
+
+def silver_overwrite(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP, cut: str = CUT) -> DataFrame:
+    """The silver table after replacing its older rows with the conformed silver rows of all raw events."""
+    raw = raw_events(spark, tables_dir)
+    table = silver_table(spark, scratch_dir(spark, "overwrite"))
+    older = raw.where(F.col("event_time") <= F.lit(cut).cast("timestamp_ntz"))
+    write_sorted_silver(table, conform.conform_silver_types(_silver_transform(older, cap)), REPLACE)
+    write_sorted_silver(table, conform.conform_silver_types(_silver_transform(raw, cap)), REPLACE)
+    return table.read()
+
+
+def silver_append(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP, cut: str = CUT) -> DataFrame:
+    """Rows up to the cut, then the rows after it appended (each capped alone), read back."""
+    raw = raw_events(spark, tables_dir)
+    table = silver_table(spark, scratch_dir(spark, "append"))
+    cut_at = F.lit(cut).cast("timestamp_ntz")
+    first = raw.where(F.col("event_time") <= cut_at)
+    second = raw.where(F.col("event_time") > cut_at)
+    write_sorted_silver(table, conform.conform_silver_types(_silver_transform(first, cap)), REPLACE)
+    write_sorted_silver(table, conform.conform_silver_types(_silver_transform(second, cap)), APPEND)
+    return table.read()
+
+
+def sorted_layout(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """Per event date of the stored silver table: count, first and last time, and sortedness."""
+    table = silver_table(spark, scratch_dir(spark, "layout"))
+    write_sorted_silver(table, conform_silver_types(spark, tables_dir, cap), REPLACE)
+    return audit.sorted_layout_report(table)
+
+
+def run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every run in ``run_ledger``."""
+    return ledger.run_status(read_table(spark, tables_dir, "run_ledger"))
+
+
+def run_history(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    """The most recently finished runs of ``run_ledger``, newest first."""
+    return ledger.run_history(run_status(spark, tables_dir), limit)
+
+
+def incremental_replay(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """The silver table after a full run and then one incremental run per day of the month."""
+    wh = _warehouse(spark, "replay")
+    cuts = backfill.daily_cuts("2026-03-02", "2026-03-31")
+    backfill.replay(spark, raw_events(spark, tables_dir), wh, cuts, cap)
+    return wh.silver.read(with_batch=True)
+
+
+def incremental_full_diff(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """Silver rows whose count differs between the daily replay and one full snapshot."""
+    replayed = incremental_replay(spark, tables_dir, cap).drop("batch")
+    full = full_snapshot(spark, tables_dir, cap)
+    return backfill.multiset_diff(full, replayed, "full_rows", "replay_rows")

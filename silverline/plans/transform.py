@@ -20,15 +20,16 @@ from silverline.operators.enrich import category_levels, fill_defaults, time_fea
 from silverline.schema import SILVER_COLUMNS
 
 
-def silver_transform(raw: DataFrame, cap: int = DEFAULT_CAP, by: Sequence[str] = ()) -> DataFrame:
+def silver_transform(raw: DataFrame, cap: int | None = DEFAULT_CAP, by: Sequence[str] = ()) -> DataFrame:
     """Clean and enrich raw events into the fourteen silver columns.
 
     ``by`` names columns that split the session count (for example a batch
     number when each batch is capped on its own); they are kept after the
-    silver columns.
+    silver columns.  ``cap=None`` skips the session filter, for callers that
+    know no session can exceed the cap.
     """
     clean = basic_clean(raw)
-    kept = drop_oversized_sessions(clean, cap, by)
+    kept = clean if cap is None else drop_oversized_sessions(clean, cap, by)
     enriched = fill_defaults(time_features(category_levels(kept)))
     # Input columns beyond the raw ones (labels such as an event id, batch
     # numbers) are carried through after the silver columns.

@@ -13,7 +13,6 @@ gets a fresh temporary folder; a cluster session without it is refused.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,10 +58,9 @@ def join_path(base: str, *parts: str) -> str:
     return out
 
 
-def local_path(path: str) -> str | None:
-    """The local filesystem path of a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path or ":" in path.split("/")[0]:
-        return None
-    return os.path.abspath(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
