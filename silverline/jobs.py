@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators import cleaning, conform, enrich
-from silverline.plans import audit, backfill, loads, runs
+from silverline.plans import audit, backfill, loads, runs, scenarios
 from silverline.plans.transform import silver_transform as _silver_transform
 from silverline.schema import as_raw
 from silverline.session import join_path, pin_utc, scratch_dir
 from silverline.sources import ledger
+from silverline.sources.csv import EventCsv, slice_lines
 from silverline.sources.marks import MarkStore, current_marks
 from silverline.sources.tables import APPEND, REPLACE, raw_table, silver_table, write_sorted_silver
 
@@ -277,3 +278,89 @@ def incremental_full_diff(spark: SparkSession, tables_dir: str, cap: int = clean
     replayed = incremental_replay(spark, tables_dir, cap).drop("batch")
     full = full_snapshot(spark, tables_dir, cap)
     return backfill.multiset_diff(full, replayed, "full_rows", "replay_rows")
+
+
+# --- CSV ingestion -----------------------------------------------------------
+
+
+def event_csv(spark: SparkSession, tables_dir: str) -> EventCsv:
+    """The event CSV files of ``event_csv_lines``."""
+    return EventCsv(read_table(spark, tables_dir, "event_csv_lines"))
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine raw fields as text per data line, picked by header name."""
+    return event_csv(spark, tables_dir).scan()
+
+
+def normalize_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scanned fields with empty text and missing-value tokens as NULL."""
+    return event_csv(spark, tables_dir).normalized()
+
+
+def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event times of every data line, parsed to UTC."""
+    return event_csv(spark, tables_dir).event_times()
+
+
+def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids and price of every data line of files without bad numeric text."""
+    return event_csv(spark, tables_dir).numbers()
+
+
+def csv_parse_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw rows of every data line of the files that load."""
+    return event_csv(spark, tables_dir).rows()
+
+
+def csv_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines each load request selects."""
+    lines = read_table(spark, tables_dir, "event_csv_lines")
+    return slice_lines(read_table(spark, tables_dir, "load_requests"), lines)
+
+
+def _raw_store_with(spark: SparkSession, tables_dir: str, label: str):
+    raw = raw_table(spark, scratch_dir(spark, label))
+    raw.write(raw_events(spark, tables_dir), REPLACE)
+    return raw
+
+
+def csv_load_replace(spark: SparkSession, tables_dir: str, file_name: str = "events-000-0.csv") -> DataFrame:
+    """The raw table after loading a whole file in replace mode over ``raw_events``."""
+    raw = _raw_store_with(spark, tables_dir, "load-replace")
+    loads.load_csv_slice(spark, raw, event_csv(spark, tables_dir), file_name, 0, None, append=False)
+    return raw.read()
+
+
+def csv_load_append(spark: SparkSession, tables_dir: str, file_name: str = "events-000-1.csv") -> DataFrame:
+    """The raw table after appending a whole file to ``raw_events``."""
+    raw = _raw_store_with(spark, tables_dir, "load-append")
+    loads.load_csv_slice(spark, raw, event_csv(spark, tables_dir), file_name, 0, None, append=True)
+    return raw.read()
+
+
+def csv_load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table left by running the queued load requests from empty."""
+    raw = raw_table(spark, scratch_dir(spark, "load-requests"))
+    loads.run_load_requests(spark, raw, event_csv(spark, tables_dir), read_table(spark, tables_dir, "load_requests"))
+    return raw.read()
+
+
+def csv_to_silver(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """The silver table of a full snapshot over the raw table the load requests leave."""
+    root = scratch_dir(spark, "csv-to-silver")
+    raw = raw_table(spark, join_path(root, "raw"))
+    loads.run_load_requests(spark, raw, event_csv(spark, tables_dir), read_table(spark, tables_dir, "load_requests"))
+    wh = runs.Warehouse.at(spark, join_path(root, "warehouse"))
+    runs.run_full_snapshot(spark, raw.read(), wh, cap)
+    return wh.silver.read()
+
+
+def two_slice_scenario(
+    spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP, file_name: str = "events-000-0.csv"
+) -> DataFrame:
+    """Reset, load half a file and run full, append the rest and run incremental; counts per step."""
+    root = scratch_dir(spark, "two-slices")
+    raw = raw_table(spark, join_path(root, "raw"))
+    wh = runs.Warehouse.at(spark, join_path(root, "warehouse"))
+    return scenarios.two_slice_check(spark, event_csv(spark, tables_dir), raw, wh, file_name, cap)
