@@ -10,6 +10,7 @@ shared checkpoint folder and return what they read back from it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from silverline.plans import audit, backfill, loads, runs, scenarios
 from silverline.plans.transform import silver_transform as _silver_transform
 from silverline.schema import as_raw
 from silverline.session import join_path, pin_utc, scratch_dir
-from silverline.sources import ledger
+from silverline.sources import jdbc, ledger
 from silverline.sources.csv import EventCsv, slice_lines
 from silverline.sources.marks import MarkStore, current_marks
 from silverline.sources.tables import APPEND, REPLACE, raw_table, silver_table, write_sorted_silver
@@ -364,3 +365,66 @@ def two_slice_scenario(
     raw = raw_table(spark, join_path(root, "raw"))
     wh = runs.Warehouse.at(spark, join_path(root, "warehouse"))
     return scenarios.two_slice_check(spark, event_csv(spark, tables_dir), raw, wh, file_name, cap)
+
+
+# --- database source and target ---------------------------------------------
+
+# An embedded, in-memory Derby database: it lives inside this Spark process
+# (local mode), which is enough to exercise the JDBC paths without a server.
+DERBY_PROPERTIES = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def derby_url(label: str) -> str:
+    """A fresh in-memory Derby database URL."""
+    return f"jdbc:derby:memory:{label}_{uuid.uuid4().hex[:10]};create=true"
+
+
+def _raw_in_database(spark: SparkSession, tables_dir: str, url: str) -> jdbc.JdbcTable:
+    source = jdbc.raw_jdbc_table(url, "RAW_EVENTS", DERBY_PROPERTIES, double_as_text=True)
+    source.write(raw_events(spark, tables_dir), REPLACE)
+    return source
+
+
+def jdbc_scan(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
+    """``raw_events`` stored in a database table and read back in parallel time ranges."""
+    source = _raw_in_database(spark, tables_dir, derby_url("scan"))
+    return source.read_raw(spark, partitions)
+
+
+def jdbc_sink(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP, cut: str = CUT) -> DataFrame:
+    """A declared silver table holding older rows, replaced with conformed silver rows and then
+    appended the same rows again, read back."""
+    target = jdbc.silver_jdbc_table(derby_url("sink"), "SILVER_EVENTS", DERBY_PROPERTIES, double_as_text=True)
+    raw = raw_events(spark, tables_dir)
+    older = conform.conform_silver_types(_silver_transform(raw.where(F.col("event_time") <= F.lit(cut).cast("timestamp_ntz")), cap))
+    target.write(older, APPEND)
+    rows = conform.conform_silver_types(_silver_transform(raw, cap))
+    target.write(rows, REPLACE)
+    target.write(rows, APPEND)
+    return target.read(spark)
+
+
+def _jdbc_warehouse(spark: SparkSession, url: str, label: str) -> runs.Warehouse:
+    wh = _warehouse(spark, label)
+    target = jdbc.silver_jdbc_table(url, "SILVER_EVENTS", DERBY_PROPERTIES, double_as_text=True)
+    wh.silver = jdbc.JdbcSilverTarget(spark, target)
+    return wh
+
+
+def jdbc_full_snapshot(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """A full snapshot from a database source table to a database target table, read back."""
+    url = derby_url("full")
+    source = _raw_in_database(spark, tables_dir, url)
+    wh = _jdbc_warehouse(spark, url, "jdbc-full")
+    runs.run_full_snapshot(spark, source.read_raw(spark), wh, cap)
+    return wh.silver.read()
+
+
+def jdbc_incremental_load(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """One incremental run from a database source above the stored mark to a database target."""
+    url = derby_url("incr")
+    source = _raw_in_database(spark, tables_dir, url)
+    wh = _jdbc_warehouse(spark, url, "jdbc-incremental")
+    wh.marks.append(read_table(spark, tables_dir, "hwm_state"))
+    runs.run_incremental(spark, source.read_raw(spark), wh, cap)
+    return wh.silver.read()

@@ -69,7 +69,7 @@ class RunRefused(RuntimeError):
 class Warehouse:
     """Where one pipeline keeps its state: the silver table, its marks and its ledger."""
 
-    silver: CommittedTable
+    silver: CommittedTable  # or any target with the same write/read/last_mark methods
     marks: MarkStore
     ledger: RunLedger
     mark_name: str = DEFAULT_MARK
@@ -263,12 +263,16 @@ def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mo
     silver = silver_transform(batch_rows, session_cap).select(*SILVER_COLUMNS, reject_reason().alias(REASON))
     counts = Observation(f"run_{run_id.replace('-', '')}")
     # Observed after the range exchange, i.e. in the write stage, so each task counts once.
-    laid_out = silver_layout(silver, rows_read).observe(
+    # Parquet targets store silver sorted and partitioned by date; a database sorts for itself.
+    laid_out = silver_layout(silver, rows_read) if getattr(wh.silver, "sorted_layout", True) else silver
+    laid_out = laid_out.observe(
         counts,
         F.count(F.when(F.col(REASON).isNull(), F.lit(1))).alias("written"),
         F.count(F.col(REASON)).alias("rejected"),
     )
-    final = sorted_within_dates(laid_out.where(F.col(REASON).isNull()).select(conformed_columns()))
+    final = laid_out.where(F.col(REASON).isNull()).select(conformed_columns())
+    if getattr(wh.silver, "sorted_layout", True):
+        final = sorted_within_dates(final)
     mark = MarkUpdate(wh.mark_name, wh.mark_expression, hi, wh.marks.top_batch(wh.mark_name) + 1)
     commit = wh.silver.write(
         final,

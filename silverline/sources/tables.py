@@ -74,6 +74,8 @@ def utc_now() -> dt.datetime:
 class CommittedTable:
     """A Parquet table of committed batch folders under ``root``."""
 
+    sorted_layout = True
+
     def __init__(
         self,
         spark: SparkSession,
