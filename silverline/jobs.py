@@ -428,3 +428,20 @@ def jdbc_incremental_load(spark: SparkSession, tables_dir: str, cap: int = clean
     wh.marks.append(read_table(spark, tables_dir, "hwm_state"))
     runs.run_incremental(spark, source.read_raw(spark), wh, cap)
     return wh.silver.read()
+
+
+def csv_failed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event CSV files that cannot load, with the reason (no event_time column, or bad numbers)."""
+    return event_csv(spark, tables_dir).failed_files()
+
+
+def load_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each queued load request, in run order, with whether it loaded and why not."""
+    raw = raw_table(spark, scratch_dir(spark, "load-outcomes"))
+    outcomes = loads.run_load_requests(
+        spark, raw, event_csv(spark, tables_dir), read_table(spark, tables_dir, "load_requests")
+    )
+    schema = "run_order int, request_id long, file_name string, loaded boolean, reason string"
+    return spark.createDataFrame(
+        [(i + 1, o["request_id"], o["file_name"], o["ok"], o["reason"]) for i, o in enumerate(outcomes)], schema
+    )
