@@ -195,25 +195,36 @@ class EventCsv:
         )
 
 
-def slice_lines(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(request_id, file_name, line_no)`` for the data rows each load request selects.
+def select_slices(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Rows (with ``file_name, line_no``) inside the slice of each load request, plus ``request_id``.
 
     Data row ``i`` is line ``i + 1``; a request selects ``s < i <= s + m`` with
     ``s`` its ``skip_rows`` (0 when negative) and ``m`` its ``max_rows``
-    (unbounded when NULL).  Selection is by position only.  The requests
-    (a command queue) are broadcast after a size check.
+    (unbounded when NULL).  Selection is by position only.  The requests (a
+    command queue) are broadcast after a size check, so the rows are joined
+    on ``file_name`` in place, without a shuffle; a row selected by two
+    overlapping requests appears twice.
     """
     reqs = requests.select(
         "request_id",
-        F.col("file_name").alias("req_file"),
-        F.greatest(F.col("skip_rows"), F.lit(0)).alias("s"),
-        F.col("max_rows").alias("m"),
+        F.col("file_name").alias("_req_file"),
+        F.greatest(F.col("skip_rows"), F.lit(0)).alias("_s"),
+        F.col("max_rows").alias("_m"),
     )
     n = reqs.limit(MAX_BROADCAST_FILES + 1).count()
     reqs = F.broadcast(reqs) if n <= MAX_BROADCAST_FILES else reqs
     i = F.col("line_no") - 1
-    cond = (F.col("file_name") == F.col("req_file")) & (i > F.col("s")) & (F.col("m").isNull() | (i <= F.col("s") + F.col("m")))
-    return lines.where(F.col("line_no") > 1).join(reqs, cond).select("request_id", "file_name", "line_no")
+    cond = (
+        (F.col("file_name") == F.col("_req_file"))
+        & (i > F.col("_s"))
+        & (F.col("_m").isNull() | (i <= F.col("_s") + F.col("_m")))
+    )
+    return rows.where(F.col("line_no") > 1).join(reqs, cond).drop("_req_file", "_s", "_m")
+
+
+def slice_lines(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(request_id, file_name, line_no)`` for the data rows each load request selects."""
+    return select_slices(lines, requests).select("request_id", "file_name", "line_no")
 
 
 # DuckDB statement over ``load_requests`` and ``event_csv_lines`` views that
