@@ -10,6 +10,7 @@ shared checkpoint folder and return what they read back from it.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ from silverline.sources.marks import MarkStore, current_marks
 from silverline.sources.tables import APPEND, REPLACE, raw_table, silver_table, write_sorted_silver
 
 
+log = logging.getLogger(__name__)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a tables folder."""
     pin_utc(spark)
@@ -289,9 +293,19 @@ def event_csv(spark: SparkSession, tables_dir: str) -> EventCsv:
     return EventCsv(read_table(spark, tables_dir, "event_csv_lines"))
 
 
+def _report_failed_files(csv: EventCsv, only_headers: bool = False) -> None:
+    failed = csv.files_without_event_time() if only_headers else csv.failed_files()
+    for row in failed.collect():
+        reason = row.asDict().get("reason", "no event_time column")
+        log.warning("CSV file %s cannot load: %s", row["file_name"], reason)
+
+
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The nine raw fields as text per data line, picked by header name."""
-    return event_csv(spark, tables_dir).scan()
+    """The nine raw fields as text per data line, picked by header name; files without an
+    event_time column are reported and give no rows."""
+    csv = event_csv(spark, tables_dir)
+    _report_failed_files(csv, only_headers=True)
+    return csv.scan()
 
 
 def normalize_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,8 +319,10 @@ def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids and price of every data line of files without bad numeric text."""
-    return event_csv(spark, tables_dir).numbers()
+    """Ids and price of every data line of files without bad numeric text; failed files are reported."""
+    csv = event_csv(spark, tables_dir)
+    _report_failed_files(csv)
+    return csv.numbers()
 
 
 def csv_parse_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -242,6 +242,8 @@ def _run(
 
 def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mode, t0) -> RunMetrics:
     expr = F.expr(wh.mark_expression)
+    if hasattr(wh.silver, "ensure"):
+        wh.silver.ensure()
     if mode == INCREMENTAL:
         if wh.ledger.latest_full_failed():
             raise RunRefused("the latest full run failed: run a full snapshot first")

@@ -231,10 +231,18 @@ class CommittedTable:
             hook("committed")
         return Row(**record)
 
-    def truncate(self) -> None:
-        """Publish an empty replace: the table keeps its schema and holds no rows."""
+    def ensure(self) -> None:
+        """Create the table, empty, if it has never been written; safe to repeat."""
+        if not self.commits():
+            self.truncate(batch=0)
+
+    def truncate(self, batch: int | None = None) -> None:
+        """Publish an empty replace: the table keeps its schema and holds no rows.
+
+        Creating a table this way uses batch 0, so its first write is batch 1.
+        """
         record = {
-            "batch": self.next_batch(),
+            "batch": self.next_batch() if batch is None else batch,
             "attempt": None,
             "mode": REPLACE,
             "rows": 0,
