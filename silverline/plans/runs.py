@@ -301,3 +301,38 @@ def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mo
         hi,
         int(commit["batch"]),
     )
+
+
+# DuckDB statement over a ``raw_events`` view that states what a full snapshot
+# (cap 5000) leaves in silver: only rows with a time are read, sessions are
+# counted over those, and conforming truncates times and drops negative ids.
+FULL_SNAPSHOT_SQL = """
+WITH clean AS (
+  SELECT * FROM raw_events
+  WHERE event_time IS NOT NULL AND product_id IS NOT NULL
+    AND lower(event_type) IN ('view', 'cart', 'remove_from_cart', 'purchase')
+), ok AS (
+  SELECT coalesce(user_session, '') AS k FROM clean GROUP BY 1 HAVING count(*) <= 5000
+)
+SELECT date_trunc('second', event_time) AS event_time, event_type, product_id,
+       coalesce(category_id, 0) AS category_id,
+       coalesce(category_code, '') AS category_code,
+       coalesce(string_split(category_code, '.')[1], '') AS top_category,
+       coalesce(string_split(category_code, '.')[2], '') AS sub_category,
+       coalesce(brand, '') AS brand,
+       coalesce(price, 0.0) AS price,
+       coalesce(user_id, 0) AS user_id,
+       coalesce(user_session, '') AS user_session,
+       CAST(event_time AS DATE) AS event_date,
+       CAST(hour(event_time) AS INTEGER) AS event_hour,
+       CAST(dayofweek(event_time) + 1 AS INTEGER) AS day_of_week
+FROM clean
+WHERE coalesce(user_session, '') IN (SELECT k FROM ok)
+  AND product_id >= 0 AND coalesce(category_id, 0) >= 0 AND coalesce(user_id, 0) >= 0
+"""
+
+# Raw row count beside the silver row count a full snapshot leaves.
+COUNT_RECONCILIATION_SQL = f"""
+SELECT (SELECT count(*) FROM raw_events) AS source_rows,
+       (SELECT count(*) FROM ({FULL_SNAPSHOT_SQL}) s) AS target_rows
+"""

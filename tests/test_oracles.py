@@ -7,7 +7,7 @@ import pytest
 
 from silverline import jobs
 from silverline.operators import cleaning, enrich
-from silverline.plans import transform
+from silverline.plans import runs, transform
 from silverline.sources import csv
 from tests.helpers import bag
 
@@ -27,7 +27,8 @@ CASES = {
     "conform_silver_types": (jobs.conform_silver_types, transform.CONFORM_SILVER_TYPES_OVER_RAW_SQL),
     "silver_rejects": (jobs.silver_rejects, transform.SILVER_REJECTS_OVER_RAW_SQL),
     "csv_slice": (jobs.csv_slice, csv.CSV_SLICE_SQL),
-    "full_snapshot_rows": (jobs.full_snapshot, transform.CONFORM_SILVER_TYPES_OVER_RAW_SQL),
+    "full_snapshot": (jobs.full_snapshot, runs.FULL_SNAPSHOT_SQL),
+    "count_reconciliation": (jobs.count_reconciliation, runs.COUNT_RECONCILIATION_SQL),
 }
 
 

@@ -76,3 +76,30 @@ def test_no_cap_increments_equal_full(spark, scratch):
     full = runs.Warehouse.at(spark, scratch("full"))
     runs.run_full_snapshot(spark, raw_frame(spark, rows), full, cap=100)
     assert multiset_diff(wh.silver.read(), full.silver.read(), "a", "b").count() == 0
+
+
+def test_replay_equals_per_batch_transform(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from silverline.operators.conform import conformed_columns, reject_reason
+    from silverline.plans import backfill
+    from silverline.plans.transform import silver_transform
+
+    # Made-up rows over four days; session s1 is over the cap for the whole span but not on any one day.
+    rows = [_row("10:00:00", "view", "s1")]
+    rows = [{**r, "event_time": t(f"2026-03-0{d} 10:00:0{i}")} for d in (1, 2, 3, 4) for i, r in enumerate(rows * 2)]
+    rows.append({**rows[0], "event_time": None})
+    raw = raw_frame(spark, rows)
+    cuts = backfill.daily_cuts("2026-03-02", "2026-03-04")
+    wh = runs.Warehouse.at(spark, scratch("replay"))
+    backfill.replay(spark, raw, wh, cuts, cap=3)
+    got = wh.silver.read(with_batch=True)
+    day = F.dayofmonth("event_time")
+    batched = raw.where(F.col("event_time").isNotNull()).withColumn("batch", day.cast("int"))
+    want = silver_transform(batched, 3, by=["batch"]).where(reject_reason().isNull()).select(*conformed_columns(), "batch")
+    assert got.count() == 8
+    assert backfill.multiset_diff(got, want, "a", "b").count() == 0
+    full = runs.Warehouse.at(spark, scratch("replay-full"))
+    runs.run_full_snapshot(spark, raw, full, cap=3)
+    diff = backfill.multiset_diff(full.silver.read(), got.drop("batch"), "full_rows", "replay_rows").collect()
+    assert len(diff) == 8 and all(r.replay_rows > r.full_rows for r in diff)
