@@ -207,6 +207,7 @@ def _run(
     try:
         metrics = _body(spark, source, wh, mode, cap, hook, batch, run_id, write_mode, t0)
     except Exception as exc:
+        _ensure_target(wh)
         wh.ledger.record(
             [
                 {
@@ -240,10 +241,14 @@ def _run(
     return metrics
 
 
-def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mode, t0) -> RunMetrics:
-    expr = F.expr(wh.mark_expression)
+def _ensure_target(wh: Warehouse) -> None:
+    """Create the silver table, empty, if no run has written it (a write creates it too)."""
     if hasattr(wh.silver, "ensure"):
         wh.silver.ensure()
+
+
+def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mode, t0) -> RunMetrics:
+    expr = F.expr(wh.mark_expression)
     if mode == INCREMENTAL:
         if wh.ledger.latest_full_failed():
             raise RunRefused("the latest full run failed: run a full snapshot first")
@@ -257,6 +262,7 @@ def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mo
     if hook:
         hook("read")
     if rows_read == 0:
+        _ensure_target(wh)
         return RunMetrics(run_id, mode, 0, 0, 0, write_mode, round(time.perf_counter() - t0, 3), lo)
 
     batch_rows = source.where(mark_bounds(expr, lo, hi))
@@ -264,7 +270,7 @@ def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mo
     session_cap = cap if rows_read > cap else None
     silver = silver_transform(batch_rows, session_cap).select(*SILVER_COLUMNS, reject_reason().alias(REASON))
     counts = Observation(f"run_{run_id.replace('-', '')}")
-    # Observed after the range exchange, i.e. in the write stage, so each task counts once.
+    # Observed after the layout step, i.e. in the write stage, so each task counts once.
     # Parquet targets store silver sorted and partitioned by date; a database sorts for itself.
     laid_out = silver_layout(silver, rows_read) if getattr(wh.silver, "sorted_layout", True) else silver
     laid_out = laid_out.observe(

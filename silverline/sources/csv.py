@@ -95,7 +95,16 @@ def _with_fields(df: DataFrame, width: int) -> DataFrame:
 
 
 class EventCsv:
-    """The event CSV files held by a lines table, with each file's header resolved."""
+    """The event CSV files held by a lines table, with each file's header resolved.
+
+    An instance describes the lines as they are when it is made; make a new
+    one after files change.
+    """
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, paths: str | Sequence[str]) -> EventCsv:
+        """The event CSV files at ``paths`` (files or folders) on storage."""
+        return cls(read_csv_lines(spark, paths))
 
     def __init__(self, lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> None:
         self.lines = lines.select(*CSV_LINES_SCHEMA.fieldNames())
@@ -109,6 +118,7 @@ class EventCsv:
         )
         n_files = positions.limit(MAX_BROADCAST_FILES + 1).count()
         self.headers = F.broadcast(positions) if n_files <= MAX_BROADCAST_FILES else positions
+        self._bad_files: list[str] | None = None
 
     # -- files ------------------------------------------------------------
 
@@ -123,7 +133,13 @@ class EventCsv:
     def failed_files(self) -> DataFrame:
         """Every file that cannot load, with the reason: no event_time column, or bad numbers."""
         no_time = self.files_without_event_time().select("file_name", F.lit("no event_time column").alias("reason"))
-        bad = self._numeric_failures().select("file_name", F.lit("text that is not a number").alias("reason"))
+        failed = self._bad_file_names()
+        if len(failed) <= MAX_BROADCAST_FILES:
+            spark = self.lines.sparkSession
+            bad = spark.createDataFrame([(f,) for f in failed], "file_name string")
+        else:
+            bad = self._numeric_failures()
+        bad = bad.select("file_name", F.lit("text that is not a number").alias("reason"))
         return no_time.unionByName(bad)
 
     # -- rows ---------------------------------------------------------------
@@ -157,8 +173,16 @@ class EventCsv:
             bad = bad | csvfields.bad_number(F.col(c), False)
         return norm.groupBy("file_name").agg(F.bool_or(bad).alias("bad")).where("bad").select("file_name")
 
+    def _bad_file_names(self) -> list[str]:
+        """Names of files with bad numeric text, found once per instance (at most
+        ``MAX_BROADCAST_FILES + 1`` are kept; more means the join path is used)."""
+        if self._bad_files is None:
+            rows = self._numeric_failures().limit(MAX_BROADCAST_FILES + 1).collect()
+            self._bad_files = [r["file_name"] for r in rows]
+        return self._bad_files
+
     def _without_failed(self, df: DataFrame) -> DataFrame:
-        failed = [r["file_name"] for r in self._numeric_failures().limit(MAX_BROADCAST_FILES + 1).collect()]
+        failed = self._bad_file_names()
         if len(failed) <= MAX_BROADCAST_FILES:
             return df.where(~F.col("file_name").isin(failed)) if failed else df
         return df.join(self._numeric_failures(), "file_name", "left_anti")

@@ -39,7 +39,8 @@ class MarkStore:
         """Current row per name, read once and kept current by this instance's appends
         (one writer per store; the table holds one row per mark change)."""
         if self._top is None:
-            self._top = {r["name"]: r for r in self.current().collect()}
+            exists = path_exists(self.spark, self.root)
+            self._top = {r["name"]: r for r in self.current().collect()} if exists else {}
         return self._top
 
     def refresh(self) -> None:
@@ -72,7 +73,7 @@ class MarkStore:
     def append(self, rows: list[dict] | DataFrame) -> None:
         """Append raw store rows (used to import an existing mark history)."""
         frame = rows if isinstance(rows, DataFrame) else self.spark.createDataFrame(rows, HWM_SCHEMA)
-        frame.select(HWM_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.root)
+        frame.select(HWM_SCHEMA.fieldNames()).write.mode("append").parquet(self.root)
         if isinstance(rows, DataFrame) or self._top is None:
             self._top = None
             return

@@ -134,7 +134,7 @@ class CommittedTable:
 
     def _append_commit(self, record: dict) -> None:
         frame = self.spark.createDataFrame([record], COMMIT_SCHEMA)
-        frame.coalesce(1).write.mode("append").parquet(self.log_root)
+        frame.write.mode("append").parquet(self.log_root)
         self._commits = self.commits() + [Row(**record)]
 
     # -- read ---------------------------------------------------------------
@@ -270,6 +270,8 @@ def raw_table(spark: SparkSession, root: str) -> CommittedTable:
     return CommittedTable(spark, root, RAW_SCHEMA)
 
 
+# Batches up to this many rows are written by one task (no shuffle at all).
+ONE_TASK_ROWS = 200_000
 # Batches up to this many rows put each date in one task (no sampling pass).
 ONE_TASK_PER_DATE_ROWS = 2_000_000
 
@@ -277,14 +279,17 @@ ONE_TASK_PER_DATE_ROWS = 2_000_000
 def silver_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Partition silver rows so that each date's files are in sorted order.
 
-    A batch of at most ``ONE_TASK_PER_DATE_ROWS`` rows (``rows`` known from
-    the run's read) is hash-partitioned by date: one task, hence one sorted
-    file, per date, and no extra pass.  Larger or unknown batches are
-    range-partitioned on (event_date, event_time, product_id): a busy date
-    is split over many tasks, each writing an ordered slice, and the file
-    name order follows the ranges.  The range exchange samples its input
-    once to find the bounds.
+    ``rows`` is a proven bound on the batch size (the run's read count).  A
+    batch of at most ``ONE_TASK_ROWS`` rows is written by a single task, with
+    no shuffle.  Up to ``ONE_TASK_PER_DATE_ROWS`` rows it is hash-partitioned
+    by date: one task, hence one sorted file, per date, and no sampling pass.
+    Larger or unknown batches are range-partitioned on (event_date,
+    event_time, product_id): a busy date is split over many tasks, each
+    writing an ordered slice, and the file name order follows the ranges.
+    The range exchange samples its input once to find the bounds.
     """
+    if rows is not None and rows <= ONE_TASK_ROWS:
+        return df.coalesce(1)
     if rows is not None and rows <= ONE_TASK_PER_DATE_ROWS:
         return df.repartition(*SILVER_PARTITION_COLUMNS)
     return df.repartitionByRange(*SILVER_PARTITION_COLUMNS, *SILVER_SORT_COLUMNS)

@@ -125,3 +125,16 @@ def test_read_csv_lines_round_trip(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = {(n, i + 1, line) for n in ("x.csv", "y.csv") for i, line in enumerate(body)}
     assert {(r.file_name, r.line_no, r.line) for r in got} == want
+
+
+def test_load_from_files_on_storage(spark, tmp_path, scratch):
+    # Made-up CSV files written to disk, loaded through the line reader.
+    for name in ("a.csv", "b.csv", "d.csv"):
+        (tmp_path / name).write_text("\n".join(FILES[name]) + "\n")
+    csv = EventCsv.from_files(spark, str(tmp_path))
+    assert {r.file_name: r.reason for r in csv.failed_files().collect()} == {
+        "a.csv": "text that is not a number", "d.csv": "text that is not a number"}
+    raw = raw_table(spark, scratch("files"))
+    assert loads.load_csv_slice(spark, raw, csv, "b.csv") == 1
+    row = raw.read().first()
+    assert (row.product_id, row.user_session, row.event_time) == (99, "s9", t("2026-03-06 00:00:00"))
