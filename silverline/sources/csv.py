@@ -107,7 +107,13 @@ class EventCsv:
         return cls(read_csv_lines(spark, paths))
 
     def __init__(self, lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> None:
-        self.lines = lines.select(*CSV_LINES_SCHEMA.fieldNames())
+        lines = lines.select(*CSV_LINES_SCHEMA.fieldNames())
+        # Parsing is CPU work per line: when the input arrives in fewer splits
+        # than the cluster has cores (a few large row groups), spread it out.
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        if lines.rdd.getNumPartitions() < cores:
+            lines = lines.repartition(cores)
+        self.lines = lines
         self.columns = tuple(columns)
         header_lines = self.lines.where(F.col("line_no") == 1)
         # Upper bound of the fields per line: commas in a header plus one.
