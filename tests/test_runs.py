@@ -103,3 +103,13 @@ def test_replay_equals_per_batch_transform(spark, scratch):
     runs.run_full_snapshot(spark, raw, full, cap=3)
     diff = backfill.multiset_diff(full.silver.read(), got.drop("batch"), "full_rows", "replay_rows").collect()
     assert len(diff) == 8 and all(r.replay_rows > r.full_rows for r in diff)
+
+
+def test_batch_filtered_to_nothing_is_written(spark, scratch):
+    wh = runs.Warehouse.at(spark, scratch("nothing"))
+    runs.run_full_snapshot(spark, raw_frame(spark, LOAD1), wh, cap=2)
+    only_invalid = raw_frame(spark, [_row("11:00:00", "error", "s9"), _row("11:00:01", "wishlist", "s9")])
+    m = runs.run_full_snapshot(spark, only_invalid, wh, cap=2)
+    assert (m.rows_read, m.rows_written, m.rows_rejected) == (2, 0, 0)
+    assert wh.silver.read().count() == 0
+    assert wh.marks.value("events_hwm") == t("2026-03-01 11:00:01")
