@@ -32,11 +32,13 @@ from pyspark.sql import functions as F
 
 from silverline.functions import csvfields
 from silverline.schema import CSV_LINES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from silverline.session import checkpoint_root
 
 TEXT_COLUMNS = ("event_type", "category_code", "brand", "user_session")
 INTEGER_COLUMNS = ("product_id", "category_id", "user_id")
 DOUBLE_COLUMNS = ("price",)
 MAX_BROADCAST_FILES = 100_000
+MAX_BROADCAST_SPLITS = 1_000_000
 
 # from_csv options: double-quote quoting with "" as an escaped quote, nothing trimmed.
 CSV_OPTIONS = {
@@ -56,7 +58,9 @@ def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     its position: a small aggregate counts the lines of every split, a
     running sum over the splits of a file (one row per split) gives each
     split's first line number, and that is joined back to the lines.  No file
-    is ever read by a single task.
+    is ever read by a single task.  The per-split table is checkpointed to the
+    session's checkpoint folder, so the text is scanned once to count and
+    once to number.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.text(paths).select(
@@ -71,7 +75,13 @@ def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     starts = splits.select(
         "file_path", "block", "first_mono", F.coalesce(F.sum("n").over(by_file), F.lit(0)).alias("before")
     )
-    numbered = text.join(F.broadcast(starts), ["file_path", "block"])
+    # One row per split: saved to the shared checkpoint folder (so its size is
+    # known and the line pass is not repeated), broadcast when small enough.
+    checkpoint_root(spark)
+    starts = starts.checkpoint(eager=True)
+    if starts.count() <= MAX_BROADCAST_SPLITS:
+        starts = F.broadcast(starts)
+    numbered = text.join(starts, ["file_path", "block"])
     return numbered.select(
         "file_name",
         (F.col("before") + F.col("mono") - F.col("first_mono") + 1).alias("line_no"),
