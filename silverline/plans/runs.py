@@ -5,8 +5,9 @@ A run:
 1. records ``pending`` and ``running`` in the ledger;
 2. (incremental) refuses to run while the latest full run has failed, restores
    a mark lost after a commit, and reads the current mark ``lo``;
-3. reads the batch bounds and size in one aggregate: ``hi``, the greatest
-   time above ``lo`` (any non-NULL time in a full run), and the row count;
+3. reads the batch in one aggregate (a rollup on the session key): ``hi``,
+   the greatest time above ``lo`` (any non-NULL time in a full run), the row
+   count, and the sessions over the cap;
 4. skips the write when nothing was read (the table and the mark stay);
 5. transforms the rows with ``lo < t <= hi`` (literal bounds, pushed into the
    source scan), conforms them and counts rejects in the same pass, and writes
@@ -35,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from silverline.operators.cleaning import DEFAULT_CAP
+from silverline.operators.cleaning import ALLOWED_EVENT_TYPES, DEFAULT_CAP, MAX_INLINE_KEYS, session_key
 from silverline.operators.conform import REASON, conformed_columns, reject_reason
 from silverline.plans.transform import silver_transform
 from silverline.schema import SILVER_COLUMNS
@@ -241,6 +242,36 @@ def _run(
     return metrics
 
 
+def batch_summary(bounded: DataFrame, expr: Column, cap: int, max_keys: int = MAX_INLINE_KEYS):
+    """One aggregate over a batch: its row count, greatest mark value and oversized sessions.
+
+    A ``rollup`` on the session key yields one row per session (its valid
+    events) and a grand-total row (all rows read, the greatest time), so the
+    batch is scanned once for all three; map-side partial aggregation keeps a
+    hot session cheap.  Returns ``(rows, hi, keys)`` where ``keys`` is None
+    when more than ``max_keys`` sessions are oversized (the caller then joins
+    against them instead of listing them).
+    """
+    key = session_key()
+    valid = F.col("product_id").isNotNull() & F.lower(F.col("event_type")).isin(*ALLOWED_EVENT_TYPES)
+    summary = bounded.rollup(key.alias("session_key")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(expr).alias("hi"),
+        F.count(F.when(valid, F.lit(1))).alias("valid"),
+        F.grouping_id().alias("total"),
+    )
+    picked = summary.where((F.col("total") == 1) | (F.col("valid") > cap)).limit(max_keys + 2).collect()
+    totals = [r for r in picked if r["total"] == 1]
+    keys = [r["session_key"] for r in picked if r["total"] == 0]
+    if totals:
+        rows, hi = int(totals[0]["n"]), totals[0]["hi"]
+    else:
+        # No input rows (a rollup then has no groups), or the total was cut by the limit.
+        stats = bounded.agg(F.count(F.lit(1)).alias("n"), F.max(expr).alias("hi")).first()
+        rows, hi = int(stats["n"]), stats["hi"]
+    return rows, hi, (keys if len(keys) <= max_keys else None)
+
+
 def _ensure_target(wh: Warehouse) -> None:
     """Create the silver table, empty, if no run has written it (a write creates it too)."""
     if hasattr(wh.silver, "ensure"):
@@ -257,8 +288,7 @@ def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mo
         wh.restore_mark()
         lo = None
 
-    stats = source.where(mark_bounds(expr, lo)).agg(F.count(F.lit(1)).alias("n"), F.max(expr).alias("hi")).first()
-    rows_read, hi = int(stats["n"]), stats["hi"]
+    rows_read, hi, oversized = batch_summary(source.where(mark_bounds(expr, lo)), expr, cap)
     if hook:
         hook("read")
     if rows_read == 0:
@@ -266,9 +296,11 @@ def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mo
         return RunMetrics(run_id, mode, 0, 0, 0, write_mode, round(time.perf_counter() - t0, 3), lo)
 
     batch_rows = source.where(mark_bounds(expr, lo, hi))
-    # A batch of at most ``cap`` rows cannot hold an oversized session.
-    session_cap = cap if rows_read > cap else None
-    silver = silver_transform(batch_rows, session_cap).select(*SILVER_COLUMNS, reject_reason().alias(REASON))
+    if oversized is None:
+        silver = silver_transform(batch_rows, cap)
+    else:
+        silver = silver_transform(batch_rows, oversized=oversized)
+    silver = silver.select(*SILVER_COLUMNS, reject_reason().alias(REASON))
     counts = Observation(f"run_{run_id.replace('-', '')}")
     # Observed after the layout step, i.e. in the write stage, so each task counts once.
     # Parquet targets store silver sorted and partitioned by date; a database sorts for itself.

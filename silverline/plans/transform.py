@@ -15,21 +15,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from silverline.operators.conform import CONFORM_SILVER_TYPES_SQL, SILVER_REJECTS_SQL
-from silverline.operators.cleaning import DEFAULT_CAP, basic_clean, drop_oversized_sessions
+from silverline.operators.cleaning import DEFAULT_CAP, basic_clean, drop_oversized_sessions, session_key
 from silverline.operators.enrich import category_levels, fill_defaults, time_features
 from silverline.schema import SILVER_COLUMNS
 
 
-def silver_transform(raw: DataFrame, cap: int | None = DEFAULT_CAP, by: Sequence[str] = ()) -> DataFrame:
+def silver_transform(
+    raw: DataFrame,
+    cap: int | None = DEFAULT_CAP,
+    by: Sequence[str] = (),
+    oversized: Sequence[str] | None = None,
+) -> DataFrame:
     """Clean and enrich raw events into the fourteen silver columns.
 
     ``by`` names columns that split the session count (for example a batch
     number when each batch is capped on its own); they are kept after the
     silver columns.  ``cap=None`` skips the session filter, for callers that
-    know no session can exceed the cap.
+    know no session can exceed the cap; ``oversized`` gives the session keys
+    to drop when the caller has already counted them.
     """
     clean = basic_clean(raw)
-    kept = clean if cap is None else drop_oversized_sessions(clean, cap, by)
+    if oversized is not None:
+        kept = clean.where(~session_key().isin(list(oversized))) if oversized else clean
+    else:
+        kept = clean if cap is None else drop_oversized_sessions(clean, cap, by)
     enriched = fill_defaults(time_features(category_levels(kept)))
     # Input columns beyond the raw ones (labels such as an event id, batch
     # numbers) are carried through after the silver columns.
