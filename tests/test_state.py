@@ -90,3 +90,25 @@ def test_sorted_layout_both_strategies(spark, scratch, data_dir, rows_hint):
     report = audit.sorted_layout_report(table).collect()
     assert all(r.sorted for r in report)
     assert sum(r.row_count for r in report) == rows.count()
+
+
+def test_failed_replace_keeps_old_rows(spark, scratch):
+    table = raw_table(spark, scratch("replace"))
+    old = raw_frame(spark, [{"event_type": "view", "product_id": 1}])
+    new = raw_frame(spark, [{"event_type": "cart", "product_id": 2}, {"event_type": "cart", "product_id": 3}])
+    table.write(old, REPLACE)
+
+    def fail(stage):
+        if stage == "written":
+            raise RuntimeError("made-up failure after the files exist")
+
+    with pytest.raises(RuntimeError):
+        table.write(new, REPLACE, hook=fail)
+    assert [r.product_id for r in table.read().collect()] == [1]
+    fresh = raw_table(spark, table.root)  # another reader sees the same committed state
+    assert [r.product_id for r in fresh.read().collect()] == [1]
+    table.write(new, REPLACE)
+    table.write(new, REPLACE)
+    assert sorted(r.product_id for r in fresh.read().collect()) == [1]
+    fresh.refresh()
+    assert sorted(r.product_id for r in fresh.read().collect()) == [2, 3]
