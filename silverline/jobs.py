@@ -432,7 +432,7 @@ def jdbc_full_snapshot(spark: SparkSession, tables_dir: str, cap: int = cleaning
     url = derby_url("full")
     source = _raw_in_database(spark, tables_dir, url)
     wh = _jdbc_warehouse(spark, url, "jdbc-full")
-    runs.run_full_snapshot(spark, source.read_raw(spark), wh, cap)
+    runs.run_full_snapshot(spark, source.read_raw(spark), wh, cap, stats=lambda lo: source.mark_stats(spark, lo))
     return wh.silver.read()
 
 
@@ -442,7 +442,7 @@ def jdbc_incremental_load(spark: SparkSession, tables_dir: str, cap: int = clean
     source = _raw_in_database(spark, tables_dir, url)
     wh = _jdbc_warehouse(spark, url, "jdbc-incremental")
     wh.marks.append(read_table(spark, tables_dir, "hwm_state"))
-    runs.run_incremental(spark, source.read_raw(spark), wh, cap)
+    runs.run_incremental(spark, source.read_raw(spark), wh, cap, stats=lambda lo: source.mark_stats(spark, lo))
     return wh.silver.read()
 
 

@@ -158,15 +158,23 @@ def mark_bounds(expr: Column, lo: dt.datetime | None, hi: dt.datetime | None = N
     return cond
 
 
+# A source may count its own rows above a mark (e.g. a database): lo -> (rows, greatest value).
+MarkStats = Callable[[dt.datetime | None], tuple[int, dt.datetime | None]]
+
+
 def run_full_snapshot(
     spark: SparkSession,
     source: DataFrame,
     warehouse: Warehouse,
     cap: int = DEFAULT_CAP,
     hook: Callable[[str], None] | None = None,
+    stats: MarkStats | None = None,
 ) -> RunMetrics:
-    """Rebuild the whole silver table from every raw row with a non-NULL time."""
-    return _run(spark, source, warehouse, FULL, cap, hook, None)
+    """Rebuild the whole silver table from every raw row with a non-NULL time.
+
+    ``stats`` lets the source report the batch size and bound itself.
+    """
+    return _run(spark, source, warehouse, FULL, cap, hook, None, stats)
 
 
 def run_incremental(
@@ -176,12 +184,14 @@ def run_incremental(
     cap: int = DEFAULT_CAP,
     hook: Callable[[str], None] | None = None,
     batch: int | None = None,
+    stats: MarkStats | None = None,
 ) -> RunMetrics:
     """Append the silver rows of raw rows above the stored mark, then advance it.
 
-    ``batch`` optionally fixes the silver batch number (it must follow the last one).
+    ``batch`` optionally fixes the silver batch number (it must follow the last
+    one); ``stats`` lets the source report the batch size and bound itself.
     """
-    return _run(spark, source, warehouse, INCREMENTAL, cap, hook, batch)
+    return _run(spark, source, warehouse, INCREMENTAL, cap, hook, batch, stats)
 
 
 def _run(
@@ -192,6 +202,7 @@ def _run(
     cap: int,
     hook: Callable[[str], None] | None,
     batch: int | None,
+    stats: MarkStats | None = None,
 ) -> RunMetrics:
     pin_utc(spark)
     t0 = time.perf_counter()
@@ -205,7 +216,7 @@ def _run(
         ]
     )
     try:
-        metrics = _body(spark, source, wh, mode, cap, hook, batch, run_id, write_mode, t0)
+        metrics = _body(spark, source, wh, mode, cap, hook, batch, run_id, write_mode, t0, stats)
     except Exception as exc:
         _ensure_target(wh)
         wh.ledger.record(
@@ -247,7 +258,7 @@ def _ensure_target(wh: Warehouse) -> None:
         wh.silver.ensure()
 
 
-def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mode, t0) -> RunMetrics:
+def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mode, t0, stats=None) -> RunMetrics:
     expr = F.expr(wh.mark_expression)
     if mode == INCREMENTAL:
         if wh.ledger.latest_full_failed():
@@ -257,8 +268,11 @@ def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mo
         wh.restore_mark()
         lo = None
 
-    stats = source.where(mark_bounds(expr, lo)).agg(F.count(F.lit(1)).alias("n"), F.max(expr).alias("hi")).first()
-    rows_read, hi = int(stats["n"]), stats["hi"]
+    if stats is not None:
+        rows_read, hi = stats(lo)
+    else:
+        row = source.where(mark_bounds(expr, lo)).agg(F.count(F.lit(1)).alias("n"), F.max(expr).alias("hi")).first()
+        rows_read, hi = int(row["n"]), row["hi"]
     if hook:
         hook("read")
     if rows_read == 0:
