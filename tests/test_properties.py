@@ -46,3 +46,27 @@ def test_silver_properties(spark, rows, cap):
     # Conforming and rejects split the rows.
     silver = silver_transform(raw, cap)
     assert conform.conform_silver_types(silver).count() + conform.silver_rejects(silver).count() == len(out)
+
+
+FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\'x.-9NAé')), max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.lists(FIELD, min_size=9, max_size=9), min_size=1, max_size=12), order=st.permutations(range(9)))
+def test_csv_scan_round_trip(spark, rows, order):
+    """Fields written by Python's csv writer, in any column order, come back exactly by name."""
+    import csv as pycsv
+    import io
+
+    from silverline.schema import CSV_LINES_SCHEMA, RAW_COLUMNS
+    from silverline.sources.csv import EventCsv
+
+    header = [RAW_COLUMNS[i] for i in order]
+    lines = []
+    for fields in [header] + [[r[i] for i in order] for r in rows]:
+        buf = io.StringIO()
+        pycsv.writer(buf, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+    frame = spark.createDataFrame([("f.csv", i + 1, line) for i, line in enumerate(lines)], CSV_LINES_SCHEMA)
+    got = {r.line_no: [r[c] for c in RAW_COLUMNS] for r in EventCsv(frame).scan().collect()}
+    assert got == {i + 2: list(r) for i, r in enumerate(rows)}
