@@ -1,13 +1,16 @@
 """Command line for ``spark-submit``: run the ETL jobs against tables on storage.
 
-    spark-submit -m silverline full        --raw RAW --warehouse WH [--cap N]
-    spark-submit -m silverline incremental --raw RAW --warehouse WH [--cap N]
-    spark-submit -m silverline load-csv    --csv FILES --raw-table RAW --file NAME [--skip N] [--limit N] [--append]
-    spark-submit -m silverline stream      --landing DIR --warehouse WH --checkpoint DIR [--cap N]
-    spark-submit -m silverline status      --warehouse WH [--id RUN_ID]
-    spark-submit -m silverline history     --warehouse WH [--limit N]
-    spark-submit -m silverline counts      --raw RAW --warehouse WH
-    spark-submit -m silverline reset       --raw-table RAW --warehouse WH
+``$SUBMIT`` stands for ``--py-files silverline.zip silverline/__main__.py`` (or use
+``python -m silverline`` with a local session).
+
+    spark-submit $SUBMIT full        --raw RAW --warehouse WH [--cap N]
+    spark-submit $SUBMIT incremental --raw RAW --warehouse WH [--cap N]
+    spark-submit $SUBMIT load-csv    --csv FILES --raw-table RAW --file NAME [--skip N] [--limit N] [--append]
+    spark-submit $SUBMIT stream      --landing DIR --warehouse WH --checkpoint DIR [--cap N]
+    spark-submit $SUBMIT status      --warehouse WH [--id RUN_ID]
+    spark-submit $SUBMIT history     --warehouse WH [--limit N]
+    spark-submit $SUBMIT counts      --raw RAW --warehouse WH
+    spark-submit $SUBMIT reset       --raw-table RAW --warehouse WH
 
 ``--raw`` is a Parquet path of raw events or, with ``--raw-is-table``, a raw
 table written by ``load-csv``.  Each command prints one JSON line.
