@@ -303,3 +303,18 @@ def sorted_within_dates(df: DataFrame) -> DataFrame:
 def write_sorted_silver(table: CommittedTable, df: DataFrame, mode: str, rows: int | None = None, **kwargs) -> Row:
     """Write silver rows in the sorted, date-partitioned layout (``rows``: a bound on the row count)."""
     return table.write(sorted_within_dates(silver_layout(df, rows)), mode, **kwargs)
+
+
+def compact_silver(table: CommittedTable) -> Row | None:
+    """Rewrite the live batches of a silver table as one sorted replace batch.
+
+    Readers then list one folder instead of one per incremental batch.  The
+    older folders are left in place (nothing is deleted), and the newest mark
+    stays findable in the commit log.  Returns the new commit, or None when
+    the table holds at most one live batch.
+    """
+    live = [c for c in table.live_commits() if c["rows"] > 0 and c["attempt"]]
+    if len(live) <= 1:
+        return None
+    rows = sum(c["rows"] for c in live)
+    return write_sorted_silver(table, table.read(), REPLACE, rows=rows)

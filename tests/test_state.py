@@ -112,3 +112,22 @@ def test_failed_replace_keeps_old_rows(spark, scratch):
     assert sorted(r.product_id for r in fresh.read().collect()) == [1]
     fresh.refresh()
     assert sorted(r.product_id for r in fresh.read().collect()) == [2, 3]
+
+
+def test_compact_keeps_rows_and_mark(spark, scratch):
+    from silverline.plans.backfill import multiset_diff
+    from silverline.sources.tables import compact_silver
+
+    rows = [{"event_time": t(f"2026-03-0{d} 10:00:00"), "event_type": "view", "product_id": d, "user_session": "s"}
+            for d in range(1, 4)]
+    wh = runs.Warehouse.at(spark, scratch("compact"))
+    runs.run_full_snapshot(spark, raw_frame(spark, rows[:1]), wh)
+    runs.run_incremental(spark, raw_frame(spark, rows[:2]), wh)
+    runs.run_incremental(spark, raw_frame(spark, rows), wh)
+    before = wh.silver.read()
+    assert len(wh.silver.live_commits()) == 3
+    compact_silver(wh.silver)
+    assert len(wh.silver.live_commits()) == 1
+    assert multiset_diff(wh.silver.read(), before, "a", "b").count() == 0
+    assert wh.silver.last_mark("events_hwm")["hwm_value"] == t("2026-03-03 10:00:00")
+    assert runs.run_incremental(spark, raw_frame(spark, rows), wh).rows_read == 0
