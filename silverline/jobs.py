@@ -404,7 +404,7 @@ def _raw_in_database(spark: SparkSession, tables_dir: str, url: str) -> jdbc.Jdb
 def jdbc_scan(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
     """``raw_events`` stored in a database table and read back in parallel time ranges."""
     source = _raw_in_database(spark, tables_dir, derby_url("scan"))
-    return source.read_raw(spark, partitions)
+    return source.read_ranges(spark, partitions)
 
 
 def jdbc_sink(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP, cut: str = CUT) -> DataFrame:
@@ -417,7 +417,7 @@ def jdbc_sink(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_
     rows = conform.conform_silver_types(_silver_transform(raw, cap))
     target.write(rows, REPLACE)
     target.write(rows, APPEND)
-    return target.read(spark)
+    return target.read_ranges(spark)
 
 
 def _jdbc_warehouse(spark: SparkSession, url: str, label: str) -> runs.Warehouse:
@@ -432,7 +432,7 @@ def jdbc_full_snapshot(spark: SparkSession, tables_dir: str, cap: int = cleaning
     url = derby_url("full")
     source = _raw_in_database(spark, tables_dir, url)
     wh = _jdbc_warehouse(spark, url, "jdbc-full")
-    runs.run_full_snapshot(spark, source.read_raw(spark), wh, cap, stats=lambda lo: source.mark_stats(spark, lo))
+    runs.run_full_snapshot(spark, source.read_ranges(spark), wh, cap, stats=lambda lo: source.mark_stats(spark, lo))
     return wh.silver.read()
 
 
@@ -442,7 +442,7 @@ def jdbc_incremental_load(spark: SparkSession, tables_dir: str, cap: int = clean
     source = _raw_in_database(spark, tables_dir, url)
     wh = _jdbc_warehouse(spark, url, "jdbc-incremental")
     wh.marks.append(read_table(spark, tables_dir, "hwm_state"))
-    runs.run_incremental(spark, source.read_raw(spark), wh, cap, stats=lambda lo: source.mark_stats(spark, lo))
+    runs.run_incremental(spark, source.read_ranges(spark), wh, cap, stats=lambda lo: source.mark_stats(spark, lo))
     return wh.silver.read()
 
 
