@@ -461,3 +461,25 @@ def load_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(i + 1, o["request_id"], o["file_name"], o["ok"], o["reason"]) for i, o in enumerate(outcomes)], schema
     )
+
+
+# DuckDB statements over ``raw_events`` and ``hwm_state`` views: the rows above
+# the current ``events_hwm`` mark, and the mark they advance to.
+HWM_SCAN_SQL = """
+WITH mark AS (
+  SELECT value FROM (
+    SELECT *, row_number() OVER (ORDER BY batch_id DESC) AS rn FROM hwm_state WHERE name = 'events_hwm'
+  ) WHERE rn = 1
+)
+SELECT * FROM raw_events
+WHERE event_time > coalesce((SELECT value FROM mark), TIMESTAMP '0001-01-01 00:00:00')
+  AND event_time <= (SELECT max(event_time) FROM raw_events)
+"""
+
+HWM_ADVANCE_SQL = f"""
+SELECT 'events_hwm' AS name,
+       coalesce((SELECT max(event_time) FROM ({HWM_SCAN_SQL}) s),
+                (SELECT value FROM (
+                   SELECT *, row_number() OVER (ORDER BY batch_id DESC) AS rn FROM hwm_state WHERE name = 'events_hwm'
+                 ) WHERE rn = 1)) AS value
+"""

@@ -356,3 +356,35 @@ COUNT_RECONCILIATION_SQL = f"""
 SELECT (SELECT count(*) FROM raw_events) AS source_rows,
        (SELECT count(*) FROM ({FULL_SNAPSHOT_SQL}) s) AS target_rows
 """
+
+# DuckDB statement over ``raw_events`` and ``hwm_state`` views: the rows one
+# incremental run appends (cap 5000) above the current ``events_hwm`` mark.
+INCREMENTAL_LOAD_SQL = """
+WITH mark AS (
+  SELECT value FROM (
+    SELECT *, row_number() OVER (ORDER BY batch_id DESC) AS rn FROM hwm_state WHERE name = 'events_hwm'
+  ) WHERE rn = 1
+), clean AS (
+  SELECT * FROM raw_events
+  WHERE event_time > coalesce((SELECT value FROM mark), TIMESTAMP '0001-01-01 00:00:00')
+    AND product_id IS NOT NULL
+    AND lower(event_type) IN ('view', 'cart', 'remove_from_cart', 'purchase')
+), ok AS (
+  SELECT coalesce(user_session, '') AS k FROM clean GROUP BY 1 HAVING count(*) <= 5000
+)
+SELECT date_trunc('second', event_time) AS event_time, event_type, product_id,
+       coalesce(category_id, 0) AS category_id,
+       coalesce(category_code, '') AS category_code,
+       coalesce(string_split(category_code, '.')[1], '') AS top_category,
+       coalesce(string_split(category_code, '.')[2], '') AS sub_category,
+       coalesce(brand, '') AS brand,
+       coalesce(price, 0.0) AS price,
+       coalesce(user_id, 0) AS user_id,
+       coalesce(user_session, '') AS user_session,
+       CAST(event_time AS DATE) AS event_date,
+       CAST(hour(event_time) AS INTEGER) AS event_hour,
+       CAST(dayofweek(event_time) + 1 AS INTEGER) AS day_of_week
+FROM clean
+WHERE coalesce(user_session, '') IN (SELECT k FROM ok)
+  AND product_id >= 0 AND coalesce(category_id, 0) >= 0 AND coalesce(user_id, 0) >= 0
+"""

@@ -85,3 +85,21 @@ class RunLedger:
         rows = last.collect()
         self._full_failed = bool(rows) and rows[0]["status"] == "failed"
         return self._full_failed
+
+
+# DuckDB statements over a ``run_ledger`` view: current state per run, and the
+# 100 most recently finished runs.
+RUN_STATUS_SQL = """
+SELECT id, mode, status, started_at, finished_at, rows_read, rows_written, seconds, write_mode, error FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM run_ledger
+) WHERE rn = 1
+"""
+
+RUN_HISTORY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY finished_at DESC NULLS LAST, id) AS INTEGER) AS recency,
+       id, mode, status, started_at, finished_at, rows_read, rows_written, seconds, write_mode, error
+FROM ({RUN_STATUS_SQL}) s
+WHERE status IN ('success', 'failed')
+ORDER BY finished_at DESC NULLS LAST, id
+LIMIT 100
+"""

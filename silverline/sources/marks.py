@@ -114,3 +114,11 @@ class MarkStore:
         if cleared:
             self.append([r.asDict() for r in cleared])
         return len(cleared)
+
+
+# DuckDB statement over an ``hwm_state`` view: the current row of every name.
+HWM_CURRENT_SQL = """
+SELECT name, expression, value, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY batch_id DESC) AS rn FROM hwm_state
+) WHERE rn = 1
+"""

@@ -8,7 +8,7 @@ import pytest
 from silverline import jobs
 from silverline.operators import cleaning, enrich
 from silverline.plans import runs, transform
-from silverline.sources import csv
+from silverline.sources import csv, ledger, marks
 from tests.helpers import bag
 
 CASES = {
@@ -29,6 +29,12 @@ CASES = {
     "csv_slice": (jobs.csv_slice, csv.CSV_SLICE_SQL),
     "full_snapshot": (jobs.full_snapshot, runs.FULL_SNAPSHOT_SQL),
     "count_reconciliation": (jobs.count_reconciliation, runs.COUNT_RECONCILIATION_SQL),
+    "incremental_load": (jobs.incremental_load, runs.INCREMENTAL_LOAD_SQL),
+    "hwm_current": (jobs.hwm_current, marks.HWM_CURRENT_SQL),
+    "hwm_scan": (jobs.hwm_scan, jobs.HWM_SCAN_SQL),
+    "hwm_advance": (jobs.hwm_advance, jobs.HWM_ADVANCE_SQL),
+    "run_status": (jobs.run_status, ledger.RUN_STATUS_SQL),
+    "run_history": (jobs.run_history, ledger.RUN_HISTORY_SQL),
 }
 
 
