@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators import cleaning, conform, enrich
-from silverline.plans import audit, backfill, loads, runs, scenarios
+from silverline.plans import audit, backfill, loads, runs, scenarios, transform
 from silverline.plans.transform import silver_transform as _silver_transform
 from silverline.schema import as_raw
 from silverline.session import join_path, pin_utc, scratch_dir
 from silverline.sources import jdbc, ledger
+from silverline.sources import marks as marks_sql
 from silverline.sources.csv import EventCsv, slice_lines
 from silverline.sources.marks import MarkStore, current_marks
 from silverline.sources.tables import APPEND, REPLACE, raw_table, silver_table, write_sorted_silver
@@ -483,3 +484,60 @@ SELECT 'events_hwm' AS name,
                    SELECT *, row_number() OVER (ORDER BY batch_id DESC) AS rn FROM hwm_state WHERE name = 'events_hwm'
                  ) WHERE rn = 1)) AS value
 """
+
+# DuckDB statements over the same views for the store and backfill jobs above.
+SILVER_APPEND_SQL = f"SELECT * EXCLUDE (batch) FROM ({runs.TWO_BATCHES_SQL}) b"
+
+SORTED_LAYOUT_SQL = f"""
+SELECT event_date, count(*) AS row_count, min(event_time) AS first_time, max(event_time) AS last_time,
+       true AS sorted
+FROM ({transform.CONFORM_SILVER_TYPES_OVER_RAW_SQL}) s
+GROUP BY event_date
+"""
+
+JDBC_SCAN_SQL = "SELECT * FROM raw_events"
+
+JDBC_SINK_SQL = f"""
+SELECT * FROM ({transform.CONFORM_SILVER_TYPES_OVER_RAW_SQL}) a
+UNION ALL
+SELECT * FROM ({transform.CONFORM_SILVER_TYPES_OVER_RAW_SQL}) b
+"""
+
+EMPTY_BATCH_GUARD_SQL = "SELECT CAST(0 AS BIGINT) AS rows_read, CAST(0 AS BIGINT) AS rows_written, 'append' AS write_mode"
+
+RESET_STATE_SQL = """
+SELECT * FROM (VALUES ('raw', CAST(0 AS BIGINT)), ('silver', CAST(0 AS BIGINT)), ('hwm', CAST(0 AS BIGINT)))
+  AS t(store, row_count)
+"""
+
+HWM_UPDATE_SQL = f"""
+WITH cur AS ({marks_sql.HWM_CURRENT_SQL}),
+top AS (SELECT name, max(batch_id) AS b FROM hwm_state GROUP BY name),
+upd AS (
+  SELECT 'events_hwm' AS name, 'event_time' AS expression, TIMESTAMP '2026-03-25 00:00:00' AS value,
+         coalesce((SELECT b FROM top WHERE name = 'events_hwm'), 0) + 1 AS batch_id
+  UNION ALL
+  SELECT name, expression, CAST(NULL AS TIMESTAMP), batch_id + 1 FROM cur WHERE name = 'events_hwm_backfill'
+  UNION ALL
+  SELECT 'new_hwm', 'event_time', TIMESTAMP '2026-03-02 12:00:00',
+         coalesce((SELECT b FROM top WHERE name = 'new_hwm'), 0) + 1
+)
+SELECT * FROM cur WHERE name NOT IN (SELECT name FROM upd)
+UNION ALL
+SELECT * FROM upd
+"""
+
+INCREMENTAL_FULL_DIFF_SQL = f"""
+WITH u AS (
+  SELECT *, 1 AS l, 0 AS r FROM ({runs.FULL_SNAPSHOT_SQL}) f
+  UNION ALL
+  SELECT * EXCLUDE (batch), 0 AS l, 1 AS r FROM ({backfill.DAILY_REPLAY_SQL}) p
+)
+SELECT event_time, event_type, product_id, category_id, category_code, top_category, sub_category, brand,
+       price, user_id, user_session, event_date, event_hour, day_of_week,
+       CAST(sum(l) AS BIGINT) AS full_rows, CAST(sum(r) AS BIGINT) AS replay_rows
+FROM u
+GROUP BY event_time, event_type, product_id, category_id, category_code, top_category, sub_category, brand,
+         price, user_id, user_session, event_date, event_hour, day_of_week
+HAVING sum(l) <> sum(r)
+"""

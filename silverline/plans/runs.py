@@ -388,3 +388,37 @@ FROM clean
 WHERE coalesce(user_session, '') IN (SELECT k FROM ok)
   AND product_id >= 0 AND coalesce(category_id, 0) >= 0 AND coalesce(user_id, 0) >= 0
 """
+
+# Select list of conformed silver columns over a ``clean`` relation (shared by the statements below).
+CONFORMED_SELECT_SQL = """
+SELECT date_trunc('second', event_time) AS event_time, event_type, product_id,
+       coalesce(category_id, 0) AS category_id,
+       coalesce(category_code, '') AS category_code,
+       coalesce(string_split(category_code, '.')[1], '') AS top_category,
+       coalesce(string_split(category_code, '.')[2], '') AS sub_category,
+       coalesce(brand, '') AS brand,
+       coalesce(price, 0.0) AS price,
+       coalesce(user_id, 0) AS user_id,
+       coalesce(user_session, '') AS user_session,
+       CAST(event_time AS DATE) AS event_date,
+       CAST(hour(event_time) AS INTEGER) AS event_hour,
+       CAST(dayofweek(event_time) + 1 AS INTEGER) AS day_of_week"""
+
+# Conformed silver rows of raw_events split at 2026-03-17 00:00:00 into batch 1
+# (at or before) and batch 2 (after), each capped at 5000 on its own; rows
+# without a time are in neither batch.
+TWO_BATCHES_SQL = f"""
+WITH batched AS (
+  SELECT *, CAST(CASE WHEN event_time <= TIMESTAMP '2026-03-17 00:00:00' THEN 1 ELSE 2 END AS INTEGER) AS batch
+  FROM raw_events WHERE event_time IS NOT NULL
+), clean AS (
+  SELECT * FROM batched
+  WHERE product_id IS NOT NULL AND lower(event_type) IN ('view', 'cart', 'remove_from_cart', 'purchase')
+), ok AS (
+  SELECT batch, coalesce(user_session, '') AS k FROM clean GROUP BY 1, 2 HAVING count(*) <= 5000
+)
+{CONFORMED_SELECT_SQL}, batch
+FROM clean
+WHERE EXISTS (SELECT 1 FROM ok WHERE ok.batch = clean.batch AND ok.k = coalesce(clean.user_session, ''))
+  AND product_id >= 0 AND coalesce(category_id, 0) >= 0 AND coalesce(user_id, 0) >= 0
+"""

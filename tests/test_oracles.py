@@ -35,6 +35,13 @@ CASES = {
     "hwm_advance": (jobs.hwm_advance, jobs.HWM_ADVANCE_SQL),
     "run_status": (jobs.run_status, ledger.RUN_STATUS_SQL),
     "run_history": (jobs.run_history, ledger.RUN_HISTORY_SQL),
+    "silver_append": (jobs.silver_append, jobs.SILVER_APPEND_SQL),
+    "silver_overwrite": (jobs.silver_overwrite, transform.CONFORM_SILVER_TYPES_OVER_RAW_SQL),
+    "sorted_layout": (jobs.sorted_layout, jobs.SORTED_LAYOUT_SQL),
+    "jdbc_scan": (jobs.jdbc_scan, jobs.JDBC_SCAN_SQL),
+    "hwm_update": (jobs.hwm_update, jobs.HWM_UPDATE_SQL),
+    "empty_batch_guard": (jobs.empty_batch_guard, jobs.EMPTY_BATCH_GUARD_SQL),
+    "reset_state": (jobs.reset_state, jobs.RESET_STATE_SQL),
 }
 
 
