@@ -9,9 +9,6 @@ native Spark expressions.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,10 +44,14 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _shingles(words: str, size: int) -> Column:
-    """A hash of each run of ``size`` words of the array column ``words``."""
-    starts = F.slice(words, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
-    return F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(F.col(words), i + n) for n in range(1, size)]))
+def _shingles(text: Column, size: int) -> Column:
+    """A hash of each run of ``size`` words."""
+
+    def of(words: Column) -> Column:
+        starts = F.slice(words, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
+        return F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(words, i + n) for n in range(1, size)]))
+
+    return F.transform(F.array(_words(text)), of)[0]  # as a variable, the words are split once
 
 
 def _lowest(shingles: Column, band: Column) -> Column:
@@ -70,28 +71,20 @@ def scan(
     ``size`` words cannot be found.  Rows that repeat an id are one text.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(list(notices), "licence string, notice string").withColumn("words", _words(F.col("notice"))).withColumn("held", F.array_distinct(_shingles("words", size)))
-    known = saved(known.where(F.size("held") > 0).select("licence", "words", "held", F.size("held").alias("length")))
+    known = spark.createDataFrame(list(notices), "licence string, notice string").withColumn("held", F.array_distinct(_shingles(F.col("notice"), size)))
+    known = saved(known.where(F.size("held") > 0).select("licence", "held", F.size("held").alias("length")))
     banded = saved(known.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))).withColumn("lowest", _lowest(F.col("held"), F.col("band"))))
 
     # The shingles that give the notices their values in the bands. A window without any of them agrees in no band.
     keys = banded.select("length", F.filter("held", lambda s: F.xxhash64(s, F.col("band")) == F.col("lowest"))[0].alias("key")).distinct()
-    run = F.explode(F.transform(F.sequence(F.lit(1), F.size("words") - size + 1), lambda i: F.slice("words", i, size)))
-    runs = known.select(run.alias("run")).select(F.xxhash64(*[F.col("run")[i] for i in range(size)]).alias("key"), "run")
     by_length: dict[int, set[int]] = {}
-    marks: set[tuple[str, ...]] = set()
-    for row in keys.join(runs, "key").distinct().collect():  # as many as the notices have words, at most
+    for row in keys.collect():  # as many as the notices have words, at most
         by_length.setdefault(row.length, set()).add(row.key)
-        marks.add(tuple(sorted(set(row.run), key=len, reverse=True)))
     literal = lambda values: F.array(*[F.lit(v).cast("bigint") for v in sorted(values)])
     every = literal(set().union(*by_length.values())) if by_length else F.array().cast("array<bigint>")
 
-    # A text with such a shingle holds all its words, which is told much faster.
-    holds = lambda words: reduce(and_, [F.col("lowered").contains(w) for w in words])
-    marked = reduce(or_, [holds(words) for words in sorted(marks)], F.lit(False))
-    lowered = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("lowered")).where(marked)
-    shingled = saved(lowered.select("id", _words(F.col("lowered")).alias("words")).select("id", _shingles("words", size).alias("all")))
-    texts = shingled.where(F.arrays_overlap("all", every))
+    hit = F.filter(F.array(_shingles(F.coalesce(text_col, F.lit("")), size)), lambda found: F.arrays_overlap(found, every))
+    texts = saved(docs.select(F.col(id_col).alias("id"), F.explode(hit).alias("all")))
     lengths = F.array(*[F.struct(F.lit(n).alias("length"), literal(keys).alias("keys")) for n, keys in sorted(by_length.items())])
     if not by_length:
         lengths = F.array().cast("array<struct<length: int, keys: array<bigint>>>")
