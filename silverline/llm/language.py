@@ -132,7 +132,7 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
 
 def train(texts: pa.Array, languages: np.ndarray) -> Model:
     """Count n-grams by language; every language weighs the same."""
-    names = sorted(set(languages.tolist()))
+    names = sorted(set(languages.tolist())) or [UNKNOWN]
     counts, written = np.zeros((BUCKETS, len(names))), np.zeros((len(NAMES), len(names)), bool)
     for k, name in enumerate(names):
         words = split(texts.filter(pa.array(languages == name)))
@@ -164,7 +164,7 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     Returns id, lang (the language of most words with letters), score (their
     share) and spans: the language of each stretch, its first word from 0 and
     its number of words.  Texts that are null or hold no letter are ``und``
-    with score 0 and no spans, as is every text if no language was learned.
+    with score 0 and no spans.  If no language was learned, every text is ``und``.
     """
     span = pa.struct([("lang", pa.string()), ("start", pa.int32()), ("words", pa.int32())])
     names = pa.array([*model.languages, UNKNOWN], pa.string())
@@ -172,11 +172,11 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     def run(batches):
         for rows in slices(batches, text_col, SLICE_BYTES * 8 // max(8, len(model.languages))):
             texts = rows.column(text_col)
-            lettered = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)) & bool(model.languages)
+            lettered = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False))
             words = split(pc.if_else(pa.array(lettered), texts, pa.scalar(None, texts.type)))
             labels, text_of, n = model.label(words), words.text_of, len(lettered)
             counted = (scripts(words.vocabulary) > 0)[words.codes]
-            votes = np.zeros((n, len(model.languages) or 1))
+            votes = np.zeros((n, len(model.languages)))
             for k in range(len(model.languages)):
                 votes[:, k] = np.bincount(text_of, counted & (labels == k), n)
             winner = np.where(lettered, votes.argmax(1), len(model.languages))

@@ -39,7 +39,8 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text", most: int = SL
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0
             end = max(start + 1, int(np.searchsorted(sizes, before + most, side="right")))
-            yield batch.slice(start, end - start)
+            # Copied, because some Arrow kernels misread arrays that start within another one.
+            yield batch.take(pa.array(np.arange(start, end)))
             start = end
 
 
