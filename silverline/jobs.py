@@ -452,6 +452,28 @@ def csv_failed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_csv(spark, tables_dir).failed_files()
 
 
+def late_rows_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV rows that incremental runs never read because they arrive at or below the stored mark."""
+    csv, requests = event_csv(spark, tables_dir), read_table(spark, tables_dir, "load_requests")
+    outcomes = loads.run_load_requests(spark, raw_table(spark, scratch_dir(spark, "late-rows")), csv, requests)
+    return loads.late_rows(csv, requests, outcomes)
+
+
+def silver_daily_counts(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """Rows per event date and type in the silver table after a full snapshot."""
+    return audit.daily_counts(full_snapshot(spark, tables_dir, cap))
+
+
+def category_funnel(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """Sessions that viewed, carted and purchased, per day and category of the silver table."""
+    return audit.category_funnel(full_snapshot(spark, tables_dir, cap))
+
+
+def count_gap_reasons(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """Why source and target counts differ after a full snapshot, per day."""
+    return audit.gap_reasons(raw_events(spark, tables_dir), cap)
+
+
 def load_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each queued load request, in run order, with whether it loaded and why not."""
     raw = raw_table(spark, scratch_dir(spark, "load-outcomes"))

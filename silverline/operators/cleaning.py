@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverline.session import checkpoint_root
+
 # Event types kept by the validity test, compared lower-cased.
 ALLOWED_EVENT_TYPES = ("view", "cart", "remove_from_cart", "purchase")
 
@@ -69,11 +71,18 @@ def oversized_sessions(clean: DataFrame, cap: int = DEFAULT_CAP, by: Sequence[st
     return session_event_counts(clean, by).where(F.col("events") > cap)
 
 
+def _stored(keys: DataFrame) -> DataFrame:
+    """Session keys on shared storage: against these, adaptive execution can split the busiest session."""
+    checkpoint_root(keys.sparkSession)
+    return keys.checkpoint()
+
+
 def session_semi_join(clean: DataFrame, accepted: DataFrame) -> DataFrame:
     """Cleaned events whose session key is among ``accepted.session_key``.
 
     A semi-join: it adds no column and never multiplies a row.
     """
+    accepted = _stored(accepted)
     return clean.join(accepted, session_key(clean) == accepted["session_key"], "left_semi")
 
 
@@ -100,6 +109,8 @@ def drop_oversized_sessions(
         return clean.where(~session_key().isin([r["_over_key"] for r in rows]))
     if small:
         over = F.broadcast(clean.sparkSession.createDataFrame(rows, over.schema))
+    else:
+        over = _stored(over)
     cond = session_key() == F.col("_over_key")
     for c in by:
         cond = cond & (F.col(c) == F.col(f"_over_{c}"))

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, SparkRuntimeException as SparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from silverline.operators.cleaning import ALLOWED_EVENT_TYPES, basic_clean, oversized_sessions, session_key
+from silverline.session import checkpoint_root
 from silverline.sources.tables import CommittedTable
 
 COUNTS_SCHEMA = StructType([StructField("source_rows", LongType()), StructField("target_rows", LongType())])
 
 
 def count_reconciliation(spark: SparkSession, source: DataFrame, target: CommittedTable | None) -> DataFrame:
-    """One row: the source's row count and the target's (NULL when it is missing or unreadable).
+    """One row: the source's row count and the target's (NULL when it is missing or its files cannot be read).
 
     The counts are shown side by side, not compared.
     """
     source_rows = source.count()
     try:
         target_rows = target.read().count() if target is not None and target.exists() else None
-    except Exception:
+    except (AnalysisException, SparkException, Py4JJavaError):
         target_rows = None
     return spark.createDataFrame([(source_rows, target_rows)], COUNTS_SCHEMA)
 
@@ -55,3 +59,39 @@ def sorted_layout_report(table: CommittedTable) -> DataFrame:
         F.max("last_time").alias("last_time"),
         F.bool_and(F.col("file_sorted") & F.col("joins_sorted")).alias("sorted"),
     )
+
+
+def daily_counts(silver: DataFrame) -> DataFrame:
+    """Silver rows per event_date and event_type."""
+    return silver.groupBy("event_date", "event_type").agg(F.count("*").alias("row_count"))
+
+
+def category_funnel(silver: DataFrame) -> DataFrame:
+    """How many sessions viewed, put into the cart and purchased, per event_date and category.
+
+    The empty session is unknown and never counted.
+    """
+    stages = ("view", "cart", "purchase")
+    session = F.when(F.col("user_session") != "", F.col("user_session"))
+    counts = [F.countDistinct(F.when(F.lower("event_type") == s, session)).alias(f"{s}_sessions") for s in stages]
+    return silver.groupBy("event_date", "top_category", "sub_category").agg(*counts)
+
+
+def gap_reasons(raw: DataFrame, cap: int) -> DataFrame:
+    """What became of every raw row in a full snapshot, per event_date: written, or the first reason to drop it."""
+    kept = F.lower("event_type").isin(*ALLOWED_EVENT_TYPES)
+    valid = basic_clean(raw.where("event_time IS NOT NULL"))
+    over = oversized_sessions(valid, cap).select(F.col("session_key").alias("over_key")).withColumn("over", F.lit(True))
+    checkpoint_root(raw.sparkSession)
+    joined = raw.join(over.checkpoint(), session_key() == F.col("over_key"), "left")
+    outcome = (
+        F.when(F.col("event_time").isNull(), "null_event_time")
+        .when(F.col("product_id").isNull(), "null_product_id")
+        .when(~F.coalesce(kept, F.lit(False)), "unknown_event_type")
+        .when(F.col("over"), "oversized_session")
+        .when(F.col("product_id") < 0, "negative_product_id")
+        .when(F.col("category_id") < 0, "negative_category_id")
+        .when(F.col("user_id") < 0, "negative_user_id")
+        .otherwise("written")
+    )
+    return joined.groupBy(F.to_date("event_time").alias("event_date"), outcome.alias("outcome")).agg(F.count("*").alias("row_count"))

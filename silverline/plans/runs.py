@@ -94,18 +94,13 @@ class Warehouse:
 
     def restore_mark(self) -> None:
         """Store the mark of the newest commit if storing it failed after the commit."""
-        last = self.silver.last_mark(self.mark_name)
-        if last is not None and self.marks.top_batch(self.mark_name) < last["hwm_batch"]:
-            self.marks.append(
-                [
-                    {
-                        "name": self.mark_name,
-                        "expression": last["hwm_expression"],
-                        "value": last["hwm_value"],
-                        "batch_id": last["hwm_batch"],
-                    }
-                ]
-            )
+        self.marks.catch_up(self.mark_name, self.silver.last_mark(self.mark_name))
+
+    def refresh(self) -> None:
+        """Read all state anew, so that a run sees what other processes have done."""
+        for store in (self.silver, self.marks, self.ledger):
+            if hasattr(store, "refresh"):
+                store.refresh()
 
     def current_mark(self) -> dt.datetime | None:
         self.restore_mark()
@@ -205,6 +200,7 @@ def _run(
     stats: MarkStats | None = None,
 ) -> RunMetrics:
     pin_utc(spark)
+    wh.refresh()
     t0 = time.perf_counter()
     run_id = str(uuid.uuid4())
     write_mode = WRITE_MODES[mode]
@@ -218,7 +214,6 @@ def _run(
     try:
         metrics = _body(spark, source, wh, mode, cap, hook, batch, run_id, write_mode, t0, stats)
     except Exception as exc:
-        _ensure_target(wh)
         wh.ledger.record(
             [
                 {
@@ -232,6 +227,7 @@ def _run(
                 }
             ]
         )
+        _ensure_target(wh)
         raise
     wh.ledger.record(
         [
@@ -280,19 +276,19 @@ def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mo
         return RunMetrics(run_id, mode, 0, 0, 0, write_mode, round(time.perf_counter() - t0, 3), lo)
 
     batch_rows = source.where(mark_bounds(expr, lo, hi))
-    # A batch of at most ``cap`` rows cannot hold an oversized session.
-    session_cap = cap if rows_read > cap else None
-    silver = silver_transform(batch_rows, session_cap).select(*SILVER_COLUMNS, reject_reason().alias(REASON))
+    silver = silver_transform(batch_rows, cap).select(*SILVER_COLUMNS, reject_reason().alias(REASON))
+    # Laid out as stored: whole seconds, not the fractions of the raw times.
+    silver = silver.select(*conformed_columns(), REASON)
     counts = Observation(f"run_{run_id.replace('-', '')}")
     # Observed after the layout step, i.e. in the write stage, so each task counts once.
     # Parquet targets store silver sorted and partitioned by date; a database sorts for itself.
-    laid_out = silver_layout(silver, rows_read) if getattr(wh.silver, "sorted_layout", True) else silver
+    laid_out = silver_layout(silver) if getattr(wh.silver, "sorted_layout", True) else silver
     laid_out = laid_out.observe(
         counts,
         F.count(F.when(F.col(REASON).isNull(), F.lit(1))).alias("written"),
         F.count(F.col(REASON)).alias("rejected"),
     )
-    final = laid_out.where(F.col(REASON).isNull()).select(conformed_columns())
+    final = laid_out.where(F.col(REASON).isNull()).drop(REASON)
     if getattr(wh.silver, "sorted_layout", True):
         final = sorted_within_dates(final)
     mark = MarkUpdate(wh.mark_name, wh.mark_expression, hi, wh.marks.top_batch(wh.mark_name) + 1)

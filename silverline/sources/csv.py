@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from silverline.functions import csvfields
 from silverline.schema import CSV_LINES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from silverline.session import checkpoint_root
+from silverline.session import checkpoint_root, scratch_dir
 
 TEXT_COLUMNS = ("event_type", "category_code", "brand", "user_session")
 INTEGER_COLUMNS = ("product_id", "category_id", "user_id")
@@ -58,9 +58,8 @@ def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     its position: a small aggregate counts the lines of every split, a
     running sum over the splits of a file (one row per split) gives each
     split's first line number, and that is joined back to the lines.  No file
-    is ever read by a single task.  The per-split table is checkpointed to the
-    session's checkpoint folder, so the text is scanned once to count and
-    once to number.
+    is ever read by a single task.  The text is first stored with its split and
+    place in the session's checkpoint folder.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.text(paths).select(
@@ -70,6 +69,10 @@ def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
         F.monotonically_increasing_id().alias("mono"),
         F.col("value").alias("line"),
     )
+    # Splits are planned anew for each scan, so counting and numbering both use one stored copy.
+    copy = scratch_dir(spark, "csv-lines")
+    text.write.parquet(copy)
+    text = spark.read.parquet(copy)
     splits = text.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("mono").alias("first_mono"))
     by_file = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select(
@@ -118,11 +121,6 @@ class EventCsv:
 
     def __init__(self, lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> None:
         lines = lines.select(*CSV_LINES_SCHEMA.fieldNames())
-        # Parsing is CPU work per line: when the input arrives in fewer splits
-        # than the cluster has cores (a few large row groups), spread it out.
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        if lines.rdd.getNumPartitions() < cores:
-            lines = lines.repartition(cores)
         self.lines = lines
         self.columns = tuple(columns)
         header_lines = self.lines.where(F.col("line_no") == 1)
@@ -160,34 +158,43 @@ class EventCsv:
 
     # -- rows ---------------------------------------------------------------
 
-    def scan(self) -> DataFrame:
+    def scan(self, lines: DataFrame | None = None) -> DataFrame:
         """``(file_name, line_no, <nine fields as text>)`` per data line of files with ``event_time``.
 
-        An empty field is ''; a column missing from the file is NULL.
+        An empty field is ''; a column missing from the file is NULL.  Given
+        ``lines`` selected by load requests, only those are parsed, and they
+        keep their ``request_id``.
         """
-        data = self.lines.where(F.col("line_no") > 1).join(self.headers, "file_name")
+        lines = self.lines if lines is None else lines
+        keys = [c for c in ("request_id", "file_name", "line_no") if c in lines.columns]
+        data = lines.where(F.col("line_no") > 1).join(self.headers, "file_name")
         data = _with_fields(data.where(F.col("pos_event_time") > 0), self.width)
         fields = F.col("_fields")
         picked = [
             F.when(F.col(f"pos_{c}") > 0, F.coalesce(F.try_element_at(fields, F.col(f"pos_{c}")), F.lit(""))).alias(c)
             for c in self.columns
         ]
-        return data.select("file_name", "line_no", *picked)
+        return data.select(*keys, *picked)
 
-    def normalized(self) -> DataFrame:
+    def normalized(self, lines: DataFrame | None = None) -> DataFrame:
         """``scan`` with empty fields and missing-value tokens turned into NULL."""
-        return self.scan().select(
-            "file_name", "line_no", *[csvfields.normalize_missing(F.col(c)).alias(c) for c in self.columns]
+        scanned = self.scan(lines)
+        return scanned.select(
+            *[c for c in scanned.columns if c not in self.columns], *[csvfields.normalize_missing(F.col(c)).alias(c) for c in self.columns]
         )
 
-    def _numeric_failures(self) -> DataFrame:
-        norm = self.normalized()
+    def failed_requests(self, lines: DataFrame) -> DataFrame:
+        """``request_id`` of the requests that select a row with text that is not a number."""
+        return self._numeric_failures(self.normalized(lines), "request_id")
+
+    def _numeric_failures(self, norm: DataFrame | None = None, by: str = "file_name") -> DataFrame:
+        norm = self.normalized() if norm is None else norm
         bad = F.lit(False)
         for c in INTEGER_COLUMNS:
             bad = bad | csvfields.bad_number(F.col(c), True)
         for c in DOUBLE_COLUMNS:
             bad = bad | csvfields.bad_number(F.col(c), False)
-        return norm.groupBy("file_name").agg(F.bool_or(bad).alias("bad")).where("bad").select("file_name")
+        return norm.groupBy(by).agg(F.bool_or(bad).alias("bad")).where("bad").select(by)
 
     def _bad_file_names(self) -> list[str]:
         """Names of files with bad numeric text, found once per instance (at most
@@ -221,7 +228,10 @@ class EventCsv:
 
     def rows(self) -> DataFrame:
         """Typed raw rows of every data line of the files that load, with ``file_name, line_no``."""
-        norm = self._without_failed(self.normalized())
+        return self.typed(self._without_failed(self.normalized()))
+
+    def typed(self, norm: DataFrame) -> DataFrame:
+        """Rows of ``normalized`` with the types of the raw table."""
         typed = {
             "event_time": csvfields.parse_event_time(F.col("event_time")),
             **{c: csvfields.integer_part(F.col(c)) for c in INTEGER_COLUMNS},
@@ -229,8 +239,7 @@ class EventCsv:
             **{c: F.col(c) for c in TEXT_COLUMNS},
         }
         return norm.select(
-            "file_name",
-            "line_no",
+            *[c for c in norm.columns if c not in self.columns],
             *[typed[f.name].cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields],
         )
 

@@ -50,6 +50,10 @@ class RunLedger:
         self.root = root
         self._full_failed: bool | None = None
 
+    def refresh(self) -> None:
+        """Forget what was read, so that runs of other processes are seen."""
+        self._full_failed = None
+
     def transitions(self) -> DataFrame:
         if path_exists(self.spark, self.root):
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.root)

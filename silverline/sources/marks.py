@@ -105,6 +105,13 @@ class MarkStore:
             return None
         return self.set(name, None, row["expression"])
 
+    def catch_up(self, name: str, commit: Row | None) -> None:
+        """Store the mark of a table's commit if storing it failed after the commit."""
+        if commit is not None and self.top_batch(name) < commit["hwm_batch"]:
+            self.append(
+                [{"name": name, "expression": commit["hwm_expression"], "value": commit["hwm_value"], "batch_id": commit["hwm_batch"]}]
+            )
+
     def clear_all(self) -> int:
         """Clear every name that has a current value, in one append; returns how many."""
         live = self.current().where(F.col("value").isNotNull())

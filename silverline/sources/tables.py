@@ -270,28 +270,14 @@ def raw_table(spark: SparkSession, root: str) -> CommittedTable:
     return CommittedTable(spark, root, RAW_SCHEMA)
 
 
-# Batches up to this many rows are written by one task (no shuffle at all).
-ONE_TASK_ROWS = 200_000
-# Batches up to this many rows put each date in one task (no sampling pass).
-ONE_TASK_PER_DATE_ROWS = 2_000_000
-
-
-def silver_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
+def silver_layout(df: DataFrame) -> DataFrame:
     """Partition silver rows so that each date's files are in sorted order.
 
-    ``rows`` is a proven bound on the batch size (the run's read count).  A
-    batch of at most ``ONE_TASK_ROWS`` rows is written by a single task, with
-    no shuffle.  Up to ``ONE_TASK_PER_DATE_ROWS`` rows it is hash-partitioned
-    by date: one task, hence one sorted file, per date, and no sampling pass.
-    Larger or unknown batches are range-partitioned on (event_date,
-    event_time, product_id): a busy date is split over many tasks, each
-    writing an ordered slice, and the file name order follows the ranges.
-    The range exchange samples its input once to find the bounds.
+    ``df`` must hold the values as they are stored.  Rows are range-partitioned
+    on (event_date, event_time, product_id): a busy date is split over many
+    tasks, each writing an ordered slice, and the file name order follows the
+    ranges.  The exchange samples its input once to find the bounds.
     """
-    if rows is not None and rows <= ONE_TASK_ROWS:
-        return df.coalesce(1)
-    if rows is not None and rows <= ONE_TASK_PER_DATE_ROWS:
-        return df.repartition(*SILVER_PARTITION_COLUMNS)
     return df.repartitionByRange(*SILVER_PARTITION_COLUMNS, *SILVER_SORT_COLUMNS)
 
 
@@ -300,9 +286,9 @@ def sorted_within_dates(df: DataFrame) -> DataFrame:
     return df.sortWithinPartitions(*SILVER_PARTITION_COLUMNS, *SILVER_SORT_COLUMNS)
 
 
-def write_sorted_silver(table: CommittedTable, df: DataFrame, mode: str, rows: int | None = None, **kwargs) -> Row:
-    """Write silver rows in the sorted, date-partitioned layout (``rows``: a bound on the row count)."""
-    return table.write(sorted_within_dates(silver_layout(df, rows)), mode, **kwargs)
+def write_sorted_silver(table: CommittedTable, df: DataFrame, mode: str, **kwargs) -> Row:
+    """Write silver rows in the sorted, date-partitioned layout."""
+    return table.write(sorted_within_dates(silver_layout(df)), mode, **kwargs)
 
 
 def compact_silver(table: CommittedTable) -> Row | None:
@@ -316,5 +302,4 @@ def compact_silver(table: CommittedTable) -> Row | None:
     live = [c for c in table.live_commits() if c["rows"] > 0 and c["attempt"]]
     if len(live) <= 1:
         return None
-    rows = sum(c["rows"] for c in live)
-    return write_sorted_silver(table, table.read(), REPLACE, rows=rows)
+    return write_sorted_silver(table, table.read(), REPLACE)

@@ -80,13 +80,12 @@ def test_reset_state_twice(spark, scratch):
     assert raw.read().columns == raw.schema.fieldNames()
 
 
-@pytest.mark.parametrize("rows_hint", [None, 10])
-def test_sorted_layout_both_strategies(spark, scratch, data_dir, rows_hint):
+def test_sorted_layout(spark, scratch, data_dir):
     from silverline import jobs
 
     table = silver_table(spark, scratch("layout"))
     rows = jobs.conform_silver_types(spark, f"{data_dir}/sf0.001")
-    write_sorted_silver(table, rows, REPLACE, rows=rows_hint and 10**6)
+    write_sorted_silver(table, rows, REPLACE)
     report = audit.sorted_layout_report(table).collect()
     assert all(r.sorted for r in report)
     assert sum(r.row_count for r in report) == rows.count()
@@ -131,3 +130,37 @@ def test_compact_keeps_rows_and_mark(spark, scratch):
     assert multiset_diff(wh.silver.read(), before, "a", "b").count() == 0
     assert wh.silver.last_mark("events_hwm")["hwm_value"] == t("2026-03-03 10:00:00")
     assert runs.run_incremental(spark, raw_frame(spark, rows), wh).rows_read == 0
+
+
+def test_full_run_sorts_times_with_fractions(spark, scratch):
+    rows = [
+        {"event_time": dt.datetime(2026, 3, 1, 0, 0, i % 3, 999 - i), "event_type": "view", "product_id": 1 + i * 7919 % 1000, "user_session": str(i)}
+        for i in range(900)
+    ]
+    wh = runs.Warehouse.at(spark, scratch("fractions"))
+    runs.run_full_snapshot(spark, raw_frame(spark, rows).repartition(3), wh)
+    assert all(r.sorted for r in audit.sorted_layout_report(wh.silver).collect())
+
+
+def test_run_sees_what_another_process_did(spark, scratch):
+    root = scratch("shared")
+    source = lambda day: raw_frame(spark, [{"event_time": dt.datetime(2026, 3, d), "event_type": "view", "product_id": d} for d in range(1, day + 1)])
+    first, second = runs.Warehouse.at(spark, root), runs.Warehouse.at(spark, root)
+    runs.run_incremental(spark, source(1), first)
+    runs.run_incremental(spark, source(2), second)
+    runs.run_incremental(spark, source(2), first)
+    assert first.silver.read().count() == 2
+
+
+def test_reset_also_clears_a_mark_not_yet_stored(spark, scratch):
+    source = raw_frame(spark, [{"event_time": dt.datetime(2026, 3, 5), "event_type": "view", "product_id": 1}])
+    wh, raw = runs.Warehouse.at(spark, scratch("reset")), raw_table(spark, scratch("reset-raw"))
+
+    def fail(stage):
+        if stage == "committed":
+            raise OSError("lost")
+
+    with pytest.raises(OSError):
+        runs.run_incremental(spark, source, wh, hook=fail)
+    loads.reset_state(raw, wh.silver, wh.marks)
+    assert wh.current_mark() is None
