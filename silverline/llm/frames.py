@@ -60,9 +60,13 @@ def sample_per_class(
     """
     from pyspark.sql import Window
 
-    usable = examples.where(F.col(label).isNotNull()).join(
+    usable = saved(examples.where(F.col(label).isNotNull()).join(
         texts.where(F.length(text_col).between(1, longest)).select(id_col), id_col, "left_semi"
-    )
+    ).select(id_col, label))
+    # About twice as many as needed pass by their hash, so that no class is gathered whole to be ordered.
+    counts = F.broadcast(usable.groupBy(label).agg(F.count("*").alias("members")))  # one row per class
+    share = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / (1 << 30)
+    drawn = usable.join(counts, label).where(share * F.col("members") < 2 * per_class)
     order = Window.partitionBy(label).orderBy(F.xxhash64(id_col), id_col)
-    chosen = saved(usable.select(id_col, label).withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class))
+    chosen = saved(drawn.select(id_col, label).withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class))
     return texts.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(id_col, text_col, label)
