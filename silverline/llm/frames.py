@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import silverline
@@ -56,17 +56,20 @@ def sample_per_class(
     """Up to ``per_class`` labelled texts of each class, chosen by a hash of the id.
 
     ``examples`` holds ids and labels, ``texts`` ids and texts.  Texts over
-    ``longest`` characters are left out, so the sample has a fixed bound.
+    ``longest`` characters are left out, so the sample has a fixed bound.  A
+    class with more members than that gives about one in a hundred fewer than
+    ``per_class``, as members are taken in parts of that size.
     """
-    from pyspark.sql import Window
-
     usable = saved(examples.where(F.col(label).isNotNull()).join(
         texts.where(F.length(text_col).between(1, longest)).select(id_col), id_col, "left_semi"
-    ).select(id_col, label))
-    # About twice as many as needed pass by their hash, so that no class is gathered whole to be ordered.
+    ).select(id_col, label).distinct())
     counts = F.broadcast(usable.groupBy(label).agg(F.count("*").alias("members")))  # one row per class
     share = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / (1 << 30)
-    drawn = usable.join(counts, label).where(share * F.col("members") < 2 * per_class)
-    order = Window.partitionBy(label).orderBy(F.xxhash64(id_col), id_col)
-    chosen = saved(drawn.select(id_col, label).withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class))
+    size = max(1, per_class // 100)
+    part = F.floor(share * F.col("members") / size).alias("part")
+    drawn = usable.join(counts, label).select(id_col, label, part).where(F.col("part") < 2 * per_class / size)
+    # Only the sizes of the parts are put in order, never the members of a class.
+    so_far = F.sum("members").over(Window.partitionBy(label).orderBy("part"))
+    parts = drawn.groupBy(label, "part").agg(F.count("*").alias("members")).withColumn("so_far", so_far).where(F.col("so_far") <= per_class)
+    chosen = saved(drawn.join(F.broadcast(parts.select(label, "part")), [label, "part"]).select(id_col, label))
     return texts.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(id_col, text_col, label)
