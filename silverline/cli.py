@@ -68,7 +68,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _raw(spark: SparkSession, args) -> DataFrame:
     if args.raw_is_table:
-        return raw_table(spark, args.raw).read()
+        table = raw_table(spark, args.raw)
+        if args.command == "full":
+            table.ensure()
+        return table.read()
     return as_raw(spark.read.parquet(args.raw))
 
 

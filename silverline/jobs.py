@@ -443,7 +443,8 @@ def jdbc_incremental_load(spark: SparkSession, tables_dir: str, cap: int = clean
     source = _raw_in_database(spark, tables_dir, url)
     wh = _jdbc_warehouse(spark, url, "jdbc-incremental")
     wh.marks.append(read_table(spark, tables_dir, "hwm_state"))
-    runs.run_incremental(spark, source.read_ranges(spark), wh, cap, stats=lambda lo: source.mark_stats(spark, lo))
+    above = source.read_ranges(spark, lo=wh.current_mark())
+    runs.run_incremental(spark, above, wh, cap, stats=lambda lo: source.mark_stats(spark, lo))
     return wh.silver.read()
 
 
@@ -459,6 +460,18 @@ def late_rows_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.late_rows(csv, requests, outcomes)
 
 
+def late_rows_backfill(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """Silver after loads with an incremental run each, and then a rebuild of the dates that late rows belong to."""
+    csv, requests = event_csv(spark, tables_dir), read_table(spark, tables_dir, "load_requests")
+    root = scratch_dir(spark, "late-backfill")
+    raw = raw_table(spark, join_path(root, "raw"))
+    wh = runs.Warehouse.at(spark, join_path(root, "warehouse"))
+    outcomes = backfill.load_and_increment(spark, raw, csv, requests, wh, cap)
+    dates = backfill.late_dates(csv, requests, outcomes)
+    backfill.rebuild_dates(raw.read(), wh.silver, dates, cap)
+    return wh.silver.read().withColumn("backfilled", F.col("event_date").isin(dates))
+
+
 def silver_daily_counts(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
     """Rows per event date and type in the silver table after a full snapshot."""
     return audit.daily_counts(full_snapshot(spark, tables_dir, cap))

@@ -7,7 +7,8 @@ This table avoids both with write-then-publish:
 * every write goes to a fresh folder ``data/batch=<n>/attempt=<id>/``
   (partitioned below that, e.g. by ``event_date``);
 * a one-row commit record appended to ``_commits/`` publishes the folder;
-* readers see the batches committed since the latest ``replace`` commit.
+* readers see the batches committed since the latest ``replace`` commit;
+* a ``replace_dates`` commit hides the rows of its event dates in older batches.
 
 A write that fails before its commit leaves an unpublished folder that no
 reader sees; a retry writes a new attempt.  Nothing is ever deleted or
@@ -27,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -49,11 +52,13 @@ COMMIT_SCHEMA = StructType(
         StructField("hwm_value", TimestampNTZType()),
         StructField("hwm_batch", LongType()),
         StructField("committed_at", TimestampNTZType(), False),
+        StructField("dates", ArrayType(DateType())),
     ]
 )
 
 REPLACE = "replace"
 APPEND = "append"
+REPLACE_DATES = "replace_dates"
 
 
 @dataclass(frozen=True)
@@ -154,7 +159,8 @@ class CommittedTable:
                 F.col("_metadata.file_path").alias("file"),
                 F.col("_metadata.row_index").alias("row_index"),
             ]
-        live = [c for c in self.live_commits() if c["rows"] > 0 and c["attempt"]]
+        commits = self.live_commits()
+        live = [c for c in commits if c["rows"] > 0 and c["attempt"]]
         if not live:
             empty = self.spark.createDataFrame([], self.schema)
             if with_batch:
@@ -171,10 +177,15 @@ class CommittedTable:
         )
         paths = [self.batch_path(c["batch"], c["attempt"]) for c in live]
         df = self.spark.read.schema(read_schema).option("basePath", self.data_root).parquet(*paths)
+        for c in commits:
+            if c["dates"]:  # both are folder names, so hidden rows are never read
+                df = df.where((F.col("batch") >= c["batch"]) | ~F.col("event_date").isin(c["dates"]))
         return df.select(columns)
 
     def count(self) -> int:
-        """Committed row count, from the commit log (no data scan)."""
+        """Committed row count, from the commit log (no data scan unless dates were replaced)."""
+        if any(c["dates"] for c in self.live_commits()):
+            return self.read().count()
         return sum(c["rows"] for c in self.live_commits())
 
     # -- write --------------------------------------------------------------
@@ -188,17 +199,21 @@ class CommittedTable:
         rows: Callable[[], int] | int | None = None,
         mark: MarkUpdate | None = None,
         hook: Callable[[str], None] | None = None,
+        dates: Sequence[dt.date] | None = None,
     ) -> Row:
         """Write ``df`` as a new batch and publish it; returns the commit record.
 
-        ``mode`` is ``replace`` (the batch becomes the whole table) or
-        ``append``.  ``rows`` gives the written row count (an int or a
+        ``mode`` is ``replace`` (the batch becomes the whole table), ``append``
+        or ``replace_dates`` (the batch becomes all there is of the event
+        ``dates``, for tables partitioned by ``event_date``).  ``rows`` gives the written row count (an int or a
         callable evaluated after the write, e.g. an observed metric); without
         it the new files are counted.  ``hook`` is called with ``"written"``
         after the data files exist and with ``"committed"`` after the commit.
         """
-        if mode not in (REPLACE, APPEND):
+        if mode not in (REPLACE, APPEND, REPLACE_DATES):
             raise ValueError(f"unknown write mode {mode!r}")
+        if (mode == REPLACE_DATES) != bool(dates) or (dates and "event_date" not in self.partition_by):
+            raise ValueError("dates go with replace_dates, and only with a table partitioned by event_date")
         nxt = self.next_batch()
         batch = nxt if batch is None else batch
         if batch < nxt:
@@ -225,6 +240,7 @@ class CommittedTable:
             "hwm_value": mark.value if mark else None,
             "hwm_batch": mark.batch_id if mark else None,
             "committed_at": utc_now(),
+            "dates": sorted(dates) if dates else None,
         }
         self._append_commit(record)
         if hook:
@@ -251,6 +267,7 @@ class CommittedTable:
             "hwm_value": None,
             "hwm_batch": None,
             "committed_at": utc_now(),
+            "dates": None,
         }
         self._append_commit(record)
 

@@ -3,9 +3,11 @@
 import datetime as dt
 
 from silverline import jobs
-from silverline.plans import audit, loads
+from silverline.plans import audit, backfill, loads, runs
+from silverline.schema import SILVER_SCHEMA
 from silverline.sources.csv import EventCsv, read_csv_lines
-from silverline.sources.tables import raw_table
+from silverline.sources.jdbc import JdbcSilverTarget, range_predicates
+from silverline.sources.tables import REPLACE, raw_table
 from tests.helpers import raw_frame
 
 DAY = dt.datetime(2026, 3, 1)
@@ -70,3 +72,67 @@ def test_lines_keep_their_numbers_when_splits_change(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_late_rows_are_brought_in_by_rebuilding_their_dates(spark, scratch):
+    csv = lines(spark, [("2026-03-02", 1), ("2026-03-01", 2), ("2026-03-03", 3)])
+    at = lambda i: dt.datetime(2026, 4, 1, i)
+    requests = spark.createDataFrame(
+        [(1, at(1), "f", 0, 1, False), (2, at(2), "f", 1, 2, True), (3, at(3), "f", 0, 1, True)],
+        "request_id long, requested_at timestamp_ntz, file_name string, skip_rows long, max_rows long, append boolean",
+    )
+    raw, wh = raw_table(spark, scratch("late-raw")), runs.Warehouse.at(spark, scratch("late-silver"))
+    outcomes = backfill.load_and_increment(spark, raw, csv, requests, wh)
+    held = lambda: sorted((r.event_date.day, r.product_id) for r in wh.silver.read().collect())
+    assert held() == [(2, 1), (3, 3)]
+    dates = backfill.late_dates(csv, requests, outcomes)
+    assert [d.day for d in dates] == [1, 2]
+    for _ in range(2):
+        backfill.rebuild_dates(raw.read(), wh.silver, dates)
+        wh.refresh()
+        assert held() == [(1, 2), (2, 1), (2, 1), (3, 3)]
+        assert wh.silver.count() == 4
+        assert wh.current_mark() == dt.datetime(2026, 3, 3)
+    # Dates that the raw table no longer holds become empty.
+    backfill.rebuild_dates(raw.read().limit(0), wh.silver, dates)
+    assert held() == [(3, 3)]
+
+
+class TableInMemory:
+    """Stands in for a database table."""
+
+    schema = SILVER_SCHEMA
+
+    def __init__(self):
+        self.rows = None
+
+    def ensure(self, spark):
+        self.rows = self.rows or spark.createDataFrame([], self.schema)
+
+    def exists(self, spark):
+        return self.rows is not None
+
+    def write(self, df, mode):
+        stored = df.sparkSession.createDataFrame(df.collect(), self.schema)
+        self.rows = stored if mode == REPLACE else self.rows.unionByName(stored)
+
+    def read_ranges(self, spark):
+        return self.rows
+
+
+def test_counts_and_reset_of_a_database_target(spark, scratch):
+    raw = raw_table(spark, scratch("db-raw"))
+    raw.write(raw_frame(spark, [{"event_time": DAY, "event_type": "view", "product_id": 1}] * 3), REPLACE)
+    wh = runs.Warehouse.at(spark, scratch("db-state"))
+    wh.silver = JdbcSilverTarget(spark, TableInMemory())
+    runs.run_full_snapshot(spark, raw.read(), wh)
+    assert tuple(audit.count_reconciliation(spark, raw.read(), wh.silver).first()) == (3, 3)
+    loads.reset_state(raw, wh.silver, wh.marks)
+    assert tuple(audit.count_reconciliation(spark, raw.read(), wh.silver).first()) == (0, 0)
+    assert wh.current_mark() is None
+
+
+def test_every_database_range_lies_above_the_mark():
+    clauses = range_predicates("event_time", DAY, DAY + dt.timedelta(days=8), 8, lo=DAY)
+    assert len(clauses) == 8
+    assert all("\"event_time\" > {ts '2026-03-01 00:00:00'}" in c for c in clauses)
