@@ -80,3 +80,17 @@ def test_licence_notices(spark):
     ]
     docs = spark.createDataFrame(texts, "doc_id bigint, text string, licence string")
     assert {(r.doc_id, r.licence) for r in licences.scan(docs).collect()} == {(1, "Apache-2.0"), (2, "GPL-2.0"), (3, "MIT")}
+
+
+def test_licence_headers_and_full_texts(spark):
+    header = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = [(header.format(kind, version), name) for kind, version, name in [
+        ("", "3", "GPL-3.0"), ("", "2", "GPL-2.0"), ("Lesser ", "2.1", "LGPL-2.1"), ("Lesser ", "3", "LGPL-3.0"), ("Affero ", "3", "AGPL-3.0"),
+    ]]
+    texts.append(("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"))
+    full = dict(licences.NOTICES[len(licences.ANNOUNCEMENTS):])
+    # Without their first lines, which name them, and without their ends.
+    texts += [(" ".join(full[name].split()[40 : -len(full[name].split()) // 10]), name) for name in ("GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "Apache-2.0")]
+    docs = spark.createDataFrame([(i, f"lorem ipsum {text} dolor sit") for i, (text, _) in enumerate(texts)], "doc_id bigint, text string")
+    named = {(i, "GPL-2.0") for i, (text, name) in enumerate(texts) if name == "LGPL-2.1" and "General Public License, version 2," in text}
+    assert {(r.doc_id, r.licence) for r in licences.scan(docs).collect()} == {(i, name) for i, (_, name) in enumerate(texts)} | named
