@@ -108,7 +108,7 @@ def _links(distinct: DataFrame, docs: DataFrame, threshold: float, size: int) ->
     shared = saved(keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"))
     together = saved(keys.join(shared, "key"))
     texts = saved(docs.join(saved(together.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"]))
-    possible = saved(_overlap(texts, size).where(F.col("own") <= (1 - threshold) * F.col("n")))
+    possible = saved(_overlap(texts, size).where(F.col("n") - F.col("own") >= threshold * F.col("n")))
     members = saved(together.join(possible, "id"))
 
     # Each member of a group is compared with its hub, the member that differs least from the others.

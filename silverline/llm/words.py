@@ -102,7 +102,7 @@ def word_hashes(vocabulary: pa.Array) -> np.ndarray:
     points, blanks = codepoints(vocabulary)
     place = np.arange(len(points)) - np.repeat(blanks, np.diff(np.append(blanks, len(points))))
     parts = mixed(points * STEP + place.astype(np.uint64))
-    return mixed(np.add.reduceat(parts, blanks[:-1]))
+    return mixed(np.add.reduceat(parts[:-1], blanks[:-1]))  # the blank at the end belongs to no word
 
 
 def subwords(vocabulary: pa.Array, sizes: tuple[int, ...], buckets: int) -> tuple[np.ndarray, np.ndarray]:

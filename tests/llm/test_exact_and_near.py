@@ -63,3 +63,9 @@ def test_near_duplicates_match_brute_force(spark):
                 classes = [new if c == old else c for c in classes]
     assert got == dict(enumerate(classes))
     assert near_dedup.near_duplicates(docs(spark, [])).count() == 0
+
+
+def test_pairs_at_the_threshold(spark):
+    words = [f"w{i}" for i in range(129)]  # 125 shingles, of which the shorter text holds 100
+    got = near_dedup.near_duplicates(docs(spark, [(1, " ".join(words[:104])), (2, " ".join(words))])).collect()
+    assert {(r.doc_id, r.class_id) for r in got} == {(1, 1), (2, 1)}
