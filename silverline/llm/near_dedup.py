@@ -1,7 +1,8 @@
-"""Near-duplicate documents by weighted word shingles.
+"""Near-duplicate documents by word shingles.
 
-Each text is reduced to a ProbMinHash sketch, and texts that agree in a whole
-band of it become candidates.  Candidates are compared exactly: they are near
+Each text is reduced to a ProbMinHash sketch of its distinct shingles, and one
+that repeats shingles also to a sketch that weighs them by their number.  Texts
+that agree in a whole band of any sketch become candidates.  Candidates are compared exactly: they are near
 duplicates if their distinct shingles have a Jaccard similarity of at least the
 threshold.  Documents joined by such links form a class.
 
@@ -14,6 +15,8 @@ they can share with each other.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,17 +32,27 @@ ROWS, BANDS = 6, 30
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """id, whole (a hash of all words) and bands of every text."""
+    """id, whole (a hash of all words) and bands of every text; texts that repeat shingles have twice as many."""
+
+    def banded(registers: np.ndarray) -> np.ndarray:
+        registers = mixed(registers).reshape(-1, ROWS)
+        bands = np.tile(np.arange(BANDS, dtype=np.uint64), len(registers) // BANDS)
+        for i in range(ROWS):
+            bands = bands * STEP + registers[:, i]
+        return mixed(bands).view(np.int64).reshape(-1, BANDS)
 
     def run(batches):
         for rows in slices(batches):
             found = shingles(rows.column("text"), size)
-            registers = mixed(sketch(found, rows.num_rows, ROWS * BANDS)).reshape(-1, ROWS)
-            bands = np.tile(np.arange(BANDS, dtype=np.uint64), rows.num_rows)
-            for i in range(ROWS):
-                bands = bands * STEP + registers[:, i]
-            offsets = pa.array(np.arange(rows.num_rows + 1) * BANDS, pa.int32())
-            values = pa.array(mixed(bands).view(np.int64))
+            plain = replace(found, weight=np.ones(len(found.weight)))
+            # Without repeated shingles all weights are 1, and both sketches are the same.
+            again = np.bincount(found.text, found.weight > 1, rows.num_rows) > 0
+            some = again[found.text]
+            weighted = replace(found, text=(np.cumsum(again) - 1)[found.text[some]], value=found.value[some], weight=found.weight[some])
+            bands = np.concatenate([banded(sketch(plain, rows.num_rows, ROWS * BANDS)), banded(sketch(weighted, int(again.sum()), ROWS * BANDS))])
+            order = np.argsort(np.concatenate([np.arange(rows.num_rows), np.flatnonzero(again)]), kind="stable")
+            offsets = pa.array(np.concatenate([[0], np.cumsum(BANDS * (1 + again))]), pa.int32())
+            values = pa.array(bands[order].ravel())
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), pa.array(found.whole.view(np.int64)), pa.ListArray.from_arrays(offsets, values)], ["id", "whole", "bands"]
             )
@@ -104,7 +117,7 @@ def near_duplicates(
 
 def _links(distinct: DataFrame, docs: DataFrame, threshold: float, size: int) -> DataFrame:
     """Enough links between different texts to hold every class together."""
-    keys = distinct.select("id", F.explode("bands").alias("key"))
+    keys = distinct.select("id", F.explode(F.array_distinct("bands")).alias("key"))
     shared = saved(keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"))
     together = saved(keys.join(shared, "key"))
     texts = saved(docs.join(saved(together.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"]))

@@ -69,3 +69,12 @@ def test_pairs_at_the_threshold(spark):
     words = [f"w{i}" for i in range(129)]  # 125 shingles, of which the shorter text holds 100
     got = near_dedup.near_duplicates(docs(spark, [(1, " ".join(words[:104])), (2, " ".join(words))])).collect()
     assert {(r.doc_id, r.class_id) for r in got} == {(1, 1), (2, 1)}
+
+
+def test_copies_that_repeat_a_passage(spark):
+    texts = []
+    for i in range(12):
+        words = [f"w{i}x{n}" for n in range(300)]
+        texts += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words + words[-60:] * 200))]
+    got = near_dedup.near_duplicates(docs(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in texts}
