@@ -32,6 +32,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def one_row_of_each(docs: DataFrame, chosen: DataFrame, id_col: str, key: Column) -> DataFrame:
+    """One row of ``docs`` for every row of ``chosen``, which holds ids, also null ones, and values of ``key``."""
+    names = ["unnamed", "id", "key"]
+    parts = lambda id, key: [id.isNull().alias("unnamed"), F.coalesce(id, F.lit(0)).cast("bigint").alias("id"), key.alias("key")]
+    rows = docs.select(F.struct("*").alias("row"), *parts(F.col(id_col), key)).dropDuplicates(names)
+    wanted = saved(chosen.select(*parts(*[F.col(c) for c in chosen.columns])))
+    return rows.join(wanted, names, "left_semi").select("row.*")
+
+
 def map_arrow(df: DataFrame, run: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package on the Python path of workers that share the caller's disk.
 

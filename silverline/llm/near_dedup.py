@@ -19,11 +19,11 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverline.llm.components import components
-from silverline.llm.frames import map_arrow, saved
+from silverline.llm.frames import map_arrow, one_row_of_each, saved
 from silverline.llm.shingles import in_both, shingles, sketch
 from silverline.llm.words import STEP, mixed, slices
 
@@ -32,7 +32,7 @@ ROWS, BANDS = 6, 30
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """id, whole (a hash of all words) and bands of every text; texts that repeat shingles have twice as many."""
+    """doc, id, whole (a hash of all words) and bands of every text; texts that repeat shingles have twice as many."""
 
     def banded(registers: np.ndarray) -> np.ndarray:
         registers = mixed(registers).reshape(-1, ROWS)
@@ -54,10 +54,11 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
             offsets = pa.array(np.concatenate([[0], np.cumsum(BANDS * (1 + again))]), pa.int32())
             values = pa.array(bands[order].ravel())
             yield pa.RecordBatch.from_arrays(
-                [rows.column("id"), pa.array(found.whole.view(np.int64)), pa.ListArray.from_arrays(offsets, values)], ["id", "whole", "bands"]
+                [rows.column("doc"), rows.column("id"), pa.array(found.whole.view(np.int64)), pa.ListArray.from_arrays(offsets, values)],
+                ["doc", "id", "whole", "bands"],
             )
 
-    return map_arrow(docs, run, "id bigint, whole bigint, bands array<bigint>")
+    return map_arrow(docs, run, "doc bigint, id bigint, whole bigint, bands array<bigint>")
 
 
 def _overlap(texts: DataFrame, size: int) -> DataFrame:
@@ -100,19 +101,31 @@ def near_duplicates(
 
     Case and white space make no difference.  Texts of fewer than ``size``
     words match only if all their words do, and all texts without words, null
-    ones included, form one class.  Rows with the same id count as one document each.
+    ones included, form one class.  Rows with the same id count as one document
+    each.  A class in which all ids are null gets a negative class_id, made from its texts.
     """
-    named = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    members = _members(docs, threshold, size, id_col, text_col)
+    named = F.coalesce(F.min("doc"), F.col("class").bitwiseOR(F.lit(-(1 << 63)))).alias("class_id")
+    classes = saved(members.groupBy("class").agg(named, F.count("*").alias("class_size")))
+    return members.join(classes, "class").select(F.col("doc").alias(id_col), "class_id", "class_size")
+
+
+def _members(docs: DataFrame, threshold: float, size: int, id_col: str, text_col: str) -> DataFrame:
+    """doc (the id), id (a hash of the text) and class of every row."""
+    named = docs.select(F.col(id_col).cast("bigint").alias("doc"), _text_hash(text_col).alias("id"), F.col(text_col).alias("text"))
     sketches = saved(_sketches(named, size))
-    distinct = saved(sketches.groupBy("whole").agg(F.min(F.struct("id", "bands")).alias("first")).select("whole", "first.*"))
+    first = F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "id", "bands")).alias("first")
+    distinct = saved(sketches.groupBy("whole").agg(first).select("whole", "first.*"))
     links = saved(_links(distinct, named, threshold, size))
     joined = saved(components(links))
     classes = saved(
-        distinct.join(joined, distinct["id"] == joined["node"], "left").select("whole", F.coalesce("component", "id").alias("class_id"))
+        distinct.join(joined, distinct["id"] == joined["node"], "left").select("whole", F.coalesce("component", "id").alias("class"))
     )
-    members = saved(sketches.select("id", "whole").join(classes, "whole").select("id", "class_id"))
-    sizes = saved(members.groupBy("class_id").agg(F.count("*").alias("class_size")))
-    return members.join(sizes, "class_id").select(F.col("id").alias(id_col), "class_id", "class_size")
+    return saved(sketches.select("doc", "id", "whole").join(classes, "whole").select("doc", "id", "class"))
+
+
+def _text_hash(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(text_col, F.lit("")))
 
 
 def _links(distinct: DataFrame, docs: DataFrame, threshold: float, size: int) -> DataFrame:
@@ -120,7 +133,10 @@ def _links(distinct: DataFrame, docs: DataFrame, threshold: float, size: int) ->
     keys = distinct.select("id", F.explode(F.array_distinct("bands")).alias("key"))
     shared = saved(keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"))
     together = saved(keys.join(shared, "key"))
-    texts = saved(docs.join(saved(together.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"]))
+    # The id of a document spreads the copies of a frequent text over the tasks of the join.
+    spread = F.coalesce("doc", F.lit(0)).alias("spread")
+    wanted = saved(distinct.join(together, "id", "left_semi").select("id", spread))
+    texts = saved(docs.select("id", "text", spread).join(wanted, ["id", "spread"], "left_semi").select("id", "text").dropDuplicates(["id"]))
     possible = saved(_overlap(texts, size).where(F.col("n") - F.col("own") >= threshold * F.col("n")))
     members = saved(together.join(possible, "id"))
 
@@ -155,6 +171,7 @@ def _links(distinct: DataFrame, docs: DataFrame, threshold: float, size: int) ->
 
 
 def one_of_each(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its class of near duplicates."""
-    classes = near_duplicates(docs, threshold, size, id_col, text_col)
-    return docs.join(saved(classes.where(F.col(id_col) == F.col("class_id")).select(id_col).distinct()), id_col, "left_semi")
+    """One row of ``docs`` for each class of near duplicates, the one with the smallest id; null ids come last."""
+    first = F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "id")).alias("first")
+    chosen = _members(docs, threshold, size, id_col, text_col).groupBy("class").agg(first).select("first.doc", "first.id")
+    return one_row_of_each(docs, chosen, id_col, _text_hash(text_col))

@@ -4,7 +4,8 @@ import hashlib
 import random
 import re
 
-from silverline.llm import components, exact_dedup, near_dedup
+import corpus_pipeline
+from silverline.llm import components, exact_dedup, language, near_dedup
 
 SCHEMA = "doc_id bigint, text string, id string, digest int"  # the last two names also occur inside the operators
 
@@ -78,3 +79,26 @@ def test_copies_that_repeat_a_passage(spark):
         texts += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words + words[-60:] * 200))]
     got = near_dedup.near_duplicates(docs(spark, texts)).collect()
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in texts}
+
+
+def test_classes_of_rows_without_ids(spark):
+    one, other, last = ("a b c d e f", "g h i j k l", "m n o p q r")
+    rows = [(None, one), (5, one), (7, one), (None, other), (None, other), (None, last)]
+    got = [(r.doc_id, r.class_id, r.class_size) for r in near_dedup.near_duplicates(docs(spark, rows)).collect()]
+    assert {x for x in got if x[1] == 5} == {(None, 5, 3), (5, 5, 3), (7, 5, 3)}
+    unnamed = [x for x in got if x[1] != 5]
+    assert len(got) == 6 and len({x[1] for x in unnamed}) == 2 and sorted(x[2] for x in unnamed) == [1, 2, 2]
+
+
+def test_stages_keep_exactly_the_chosen_rows(spark):
+    texts = ["a b c d e f", "a b c d e f", "A b c d e f", "g h i j k l", "m n o p q r", "m n o p q r", "s t u v w x"]
+    rows = [(i, t, "s", "en") for i, t in zip([1, 1, 2, 3, None, None, None], texts, strict=True)]
+    loaded = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+    exact = corpus_pipeline.distinct_texts(spark, loaded, "")
+    assert sorted(r.text for r in exact.collect()) == sorted(set(texts))
+    near = corpus_pipeline.one_of_near_duplicates(spark, loaded, "")
+    assert sorted(r.text for r in near.collect()) == sorted(set(texts) - {"A b c d e f"})
+    assert near.columns == loaded.columns
+    odd = loaded.unionByName(spark.createDataFrame([(None, "123", "s", "en"), (3, "4", "s", "en")], loaded.schema))
+    assert language.identified(odd, language.learn(loaded)).count() == len(rows)
+    assert corpus_pipeline.weighted_sources(spark, loaded, "").where("doc_id IS NULL").count() >= 3
