@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm import exact_dedup, language, mixing, near_dedup, packing
-from silverline.llm.frames import read_table, saved
+from silverline.llm.frames import one_row_of_each, read_table
 from silverline.session import scratch_dir
 
 
@@ -23,7 +23,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each text."""
     decided = exact_dedup.DigestIndex(spark, scratch_dir(spark, "digests")).add(docs)
-    return docs.join(saved(decided.where("kept").select("doc_id").distinct()), "doc_id", "left_semi").select(*docs.columns)
+    return one_row_of_each(docs, decided.where("kept").select("doc_id", "text_sha256"), "doc_id", exact_dedup.text_digest(F.col("text")))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

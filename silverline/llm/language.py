@@ -205,5 +205,7 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
 def identified(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` in whose text a language was found."""
-    unknown = saved(identify(docs, model, id_col, text_col).where(F.col("lang") == UNKNOWN).select(id_col).distinct())
-    return docs.join(unknown, id_col, "left_anti").select(*docs.columns)
+    key = F.xxhash64(id_col, text_col)  # ids can be null or repeated
+    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    unknown = saved(identify(keyed, model, "key", "text").where(F.col("lang") == UNKNOWN).select(F.col("key").alias("unknown")).distinct())
+    return docs.join(unknown, key == F.col("unknown"), "left_anti")

@@ -100,8 +100,10 @@ def mix(
     )
 
 
-def mixed(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", **options) -> DataFrame:
     """The documents of the mix, each repeated as often as it is taken, with the columns of ``docs``."""
-    taken = mix(docs, id_col=id_col, **options).where("copies > 0").select(F.col(id_col).alias("taken_id"), "copies").distinct()
-    joined = docs.join(saved(taken), F.col(id_col) == F.col("taken_id"))
+    # The number of copies follows from id and source, also where ids are null or repeated.
+    taken = mix(docs, id_col=id_col, source_col=source_col, **options).where("copies > 0")
+    taken = saved(taken.select(F.col(id_col).alias("taken_id"), F.col(source_col).alias("taken_source"), "copies").distinct())
+    joined = docs.join(taken, F.col(id_col).eqNullSafe(F.col("taken_id")) & F.col(source_col).eqNullSafe(F.col("taken_source")))
     return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*[docs[c] for c in docs.columns])
