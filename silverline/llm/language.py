@@ -83,10 +83,11 @@ class Model:
         return labels
 
     def _may_switch(self, each: np.ndarray, labels: np.ndarray, text_of: np.ndarray, n: int) -> np.ndarray:
-        """Texts in which some stretch speaks for another language by more than the penalty.
+        """Texts in which some stretch speaks for another language by more than half the penalty.
 
-        In all others one language throughout is the best path: each stretch
-        in another one gains no more than the change to it costs.
+        In all others one language throughout is the best path: n changes make
+        at most n + 1 stretches in other languages, which must gain more than n
+        penalties together, so one of them gains more than half a penalty.
         """
         out = np.zeros(n, bool)
         if not len(each):
@@ -97,7 +98,7 @@ class Model:
             before = np.concatenate([[0.0], gain[:-1]])
             apart = np.ptp(np.append(before, gain[-1])) + 1  # keeps the minimum from passing into the next text
             low = np.minimum.accumulate(before - text_of * apart) + text_of * apart
-            out[text_of[gain - low > self.penalty]] = True
+            out[text_of[gain - low > self.penalty / 2]] = True
         return out
 
 
