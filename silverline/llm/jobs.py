@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of corpus tables.
 
 Each takes a ``SparkSession`` and the folder that holds ``documents``,
-``labels``, ``pages`` and ``embeddings`` as Parquet, works on all rows, and
+``labels``, ``pages``, ``embeddings`` and ``benchmark`` as Parquet, works on all rows, and
 returns a DataFrame.
 """
 
@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm import exact_dedup, language, licences, mixing, near_dedup, neighbours, packing, quality, toxicity, warc
+from silverline.llm import (
+    exact_dedup, infilling, language, licences, mixing, near_dedup, neighbours, packing, quality, ranked_search, toxicity, url_rules, warc,
+)
 from silverline.llm.frames import fold, read_table
 from silverline.session import scratch_dir
 
+#: Host, beginning of the path, and verdict.
+URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
+
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents stay when each distinct text is kept once, over a new digest index."""
@@ -84,3 +89,22 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that each document announces."""
     return licences.scan(read_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by the longest rule that fits its URL."""
+    return url_rules.judge(read_table(spark, tables_dir, "pages"), url_rules.rules_of(spark, URL_RULES))
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with checksums of the output and of the text rebuilt from it."""
+    moved = infilling.restore(infilling.rearrange(read_table(spark, tables_dir, "documents")))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
+def matching_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
