@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,11 @@ from silverline.llm.frames import map_arrow
 from silverline.llm.words import slices
 
 #: Tokens that are packed together; each such group leaves about one sequence partly filled.
-GROUP_TOKENS = 8 << 20
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+GROUP_TOKENS = 4 << 20
+#: Text bytes that are tokenized at once.
+TOKENIZED_BYTES = 4 << 20
+#: Bytes of words and their ids that a Python worker remembers, and words that it encodes at once.
+REMEMBERED_BYTES, ENCODED = 32 << 20, 5000
 END_ID = 0
 
 
@@ -83,39 +87,61 @@ class WordTokenizer:
 
     Each distinct word is encoded once.  Punctuation after an ASCII letter
     always starts a new token, so it is set apart to leave fewer distinct words.
+    Words met before are remembered in three flat arrays of bounded size.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Remember the ids of new words."""
+        ids, sizes = [self.ids], []
+        for at in range(0, len(words), ENCODED):  # the tokenizer returns far more than ids for each word
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(words.slice(at, ENCODED).to_pylist(), add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.array(sizes, np.int64))])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text ending with ``END_ID``, and where each text starts."""
-        lowered = pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string()))
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        # Special tokens like <|endoftext|> are known by their exact spelling.
+        lowered = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         parts = pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, r"([a-z])([.,;:!?])", r"\1 \2"))
         coded = parts.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.uint32)
-        ids = [*(self.known[w] for w in words), np.array([END_ID], np.uint32)]
-        sizes = np.array([len(x) for x in ids])
-        flat, first = np.concatenate(ids), np.cumsum(sizes) - sizes
+        if self.words.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        known = pc.index_in(coded.dictionary, self.words)
+        self._learn(coded.dictionary.filter(known.is_null()))
+        known = np.array(pc.fill_null(known, -1), dtype=np.int64)
+        known[known < 0] = np.arange(len(self.words) - np.count_nonzero(known < 0), len(self.words))
         starts = np.asarray(parts.offsets, dtype=np.int64)
-        codes = np.insert(np.asarray(coded.indices, dtype=np.int64), starts[1:] - starts[0], len(words))
-        n = sizes[codes]
-        ends = np.cumsum(n)
-        place = np.repeat(first[codes] - ends + n, n) + np.arange(n.sum())
-        text_ends = ends[np.cumsum(np.diff(starts) + 1) - 1] if len(texts) else ends[:0]
-        return flat[place], np.concatenate([[0], text_ends])
+        starts, words = starts - starts[0], known[np.asarray(coded.indices)]
+        size = np.diff(self.ends)[words]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        text_starts = ends[starts] + np.arange(len(starts))  # the end ids of the texts before
+        out = np.full(text_starts[-1], END_ID, np.uint32)
+        is_word = np.ones(len(out), bool)
+        is_word[text_starts[1:] - 1] = False
+        place = np.repeat((self.ends[words] - ends[:-1]), size)
+        place += np.arange(len(place))
+        out[is_word] = self.ids[place]
+        return out, text_starts
 
 
-_tokenizers: dict[int, WordTokenizer] = {}  # of this Python worker
+@lru_cache(maxsize=1)
+def tokenizer_of(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, kept from task to task."""
+    return WordTokenizer(definition)
 
 
 def pack(
@@ -135,10 +161,9 @@ def pack(
 
     def groups(batches) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """Document ids, token ids and document starts of up to GROUP_TOKENS tokens, or one longer text."""
-        encode = _tokenizers.setdefault(hash(definition), None) or WordTokenizer(definition)
-        _tokenizers[hash(definition)] = encode
+        encode = tokenizer_of(definition)
         held, tokens = [], 0
-        for rows in slices(batches, text_col):
+        for rows in slices(batches, text_col, TOKENIZED_BYTES):
             ids, starts = encode(rows.column(text_col))
             if held and tokens + len(ids) > GROUP_TOKENS:
                 yield _joined(held)
@@ -158,7 +183,7 @@ def pack(
             size = np.minimum(starts[doc + 1] - begin, length)
             sequence, offset = best_fit(size, length)
             data = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(doc), [None, pa.py_buffer(4 * np.append(begin, len(ids))), pa.py_buffer(ids.astype("<u4"))]
+                pa.large_binary(), len(doc), [None, pa.py_buffer(4 * np.append(begin, len(ids))), pa.py_buffer(ids.astype("<u4", copy=False))]
             )
             out = pa.RecordBatch.from_arrays(
                 [names.take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(piece * length), pa.array(size), data.cast(pa.binary()),
@@ -166,8 +191,10 @@ def pack(
                 [id_col, "piece", "start", "length", "ids", "sequence_id", "offset"],
             )
             sequences += int(sequence.max()) + 1
-            for at in range(0, len(doc), 2000):
-                yield out.slice(at, 2000)
+            for at in range(0, len(doc), 500):
+                yield out.slice(at, 500)
+            del ids, data, out
+            pa.default_memory_pool().release_unused()
 
     kind = narrow.schema[0].dataType.simpleString()
     return map_arrow(narrow, run, f"`{id_col}` {kind}, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint")

@@ -4,17 +4,20 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from silverline.llm import licences, mixing, packing, warc
 
-TEXTS = [None, "", "  ", "Hello, World! it's 3.5", "naïve café İstanbul Σας", "a.b,c!'s don't", "<|endoftext|> x", "word " * 700, "Übung é " * 50]
+TEXTS = [None, "", "  ", "Hello, World! it's 3.5", "naïve café İstanbul Σας", "a.b,c!'s don't", "<|endoftext|> x<|startoftext|>y <|ENDOFTEXT|> Z.", "a<|b", "e\u0301a\u00a0b \u0301", "word " * 700, "Übung é " * 50]
 
 
 def test_pieces_give_back_every_token(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id bigint, text string, length int").coalesce(1)
+    assert packing.pack(docs.limit(0)).count() == 0
+    twice = packing.pack(docs.where("doc_id = 3").union(docs.where("doc_id IN (3)"))).collect()
+    assert len({(r.sequence_id, r.offset) for r in twice}) == 2 == len(twice) and len({bytes(r.ids) for r in twice}) == 1
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     rows = packing.pack(docs, length=128).orderBy("doc_id", "piece").collect()
     ids, places = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -39,6 +42,38 @@ def test_best_fit_takes_the_tightest_open_sequence():
     assert offset.tolist() == [0, 0, 7, 6, 0]
 
 
+def test_best_fit_against_a_search_of_all_sequences():
+    random = np.random.default_rng(3)
+    for limit, n in [(1, 5), (16, 300), (50, 400), (2048, 300)]:
+        lengths = random.integers(1, limit + 1, n)
+        free, expected = [], []
+        for length in sorted(lengths.tolist(), reverse=True):
+            fitting = [f for f in free if f >= length]
+            if fitting:
+                free.remove(min(fitting))
+            free.append((min(fitting) if fitting else limit) - length)
+        sequence, offset = packing.best_fit(lengths, limit)
+        filled = np.bincount(sequence, lengths)
+        assert sorted(limit - filled) == sorted(free)
+        for i in np.unique(sequence):
+            inside = np.argsort(offset[sequence == i])
+            sizes = lengths[sequence == i][inside]
+            assert (offset[sequence == i][inside] == np.cumsum(sizes) - sizes).all()
+
+
+def test_words_are_forgotten_and_learned_again(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    texts = pa.array([f"w{i} naïve{i % 7} x" for i in range(200)])
+    expected = packing.WordTokenizer(definition)(texts)
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 100)
+    monkeypatch.setattr(packing, "ENCODED", 7)
+    forgetful = packing.WordTokenizer(definition)
+    for _ in range(2):
+        ids, starts = forgetful(texts)
+        assert (ids == expected[0]).all() and (starts == expected[1]).all()
+
+
 def test_sources_come_near_their_targets(spark):
     rows = [(i, "w " * (i % 7), f"s{i % 3}") for i in range(3000)] + [(5000, "a b", None), (5001, None, "empty")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
@@ -50,7 +85,7 @@ def test_sources_come_near_their_targets(spark):
     for source, (size, target) in sources.items():
         taken = sum(r.size * r.copies for r in got if r.source == source)
         assert abs(taken - target) <= 6 and target <= 2 * size
-    assert sorted(mixing.mix(docs).collect()) == sorted(got) if None not in sources else True
+    assert sorted(mixing.mix(docs).collect(), key=repr) == sorted(got, key=repr)
     assert mixing.mix(docs.limit(0)).count() == 0
     assert mixing.mixed(docs).columns == docs.columns
 
