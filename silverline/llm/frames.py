@@ -64,13 +64,14 @@ def sample_per_class(
 ) -> DataFrame:
     """Up to ``per_class`` labelled texts of each class, chosen by a hash of the id.
 
-    ``examples`` holds ids and labels, ``texts`` ids and texts.  Texts over
-    ``longest`` characters are left out, so the sample has a fixed bound.  A
+    ``examples`` holds ids and labels, ``texts`` ids and texts.  Texts are cut
+    after ``longest`` characters, so the sample has a fixed bound; null and
+    empty ones are left out.  A document with two labels counts for both.  A
     class with more members than that gives about one in a hundred fewer than
     ``per_class``, as members are taken in parts of that size.
     """
     usable = saved(examples.where(F.col(label).isNotNull()).join(
-        texts.where(F.length(text_col).between(1, longest)).select(id_col), id_col, "left_semi"
+        texts.where(F.length(text_col) > 0).select(id_col), id_col, "left_semi"
     ).select(id_col, label).distinct())
     counts = F.broadcast(usable.groupBy(label).agg(F.count("*").alias("members")))  # one row per class
     share = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / (1 << 30)
@@ -81,4 +82,5 @@ def sample_per_class(
     so_far = F.sum("members").over(Window.partitionBy(label).orderBy("part"))
     parts = drawn.groupBy(label, "part").agg(F.count("*").alias("members")).withColumn("so_far", so_far).where(F.col("so_far") <= per_class)
     chosen = saved(drawn.join(F.broadcast(parts.select(label, "part")), [label, "part"]).select(id_col, label))
-    return texts.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(id_col, text_col, label)
+    cut = F.substring(text_col, 1, longest).alias(text_col)
+    return texts.select(id_col, cut).where(F.length(text_col) > 0).join(F.broadcast(chosen), id_col).select(id_col, text_col, label)

@@ -21,9 +21,9 @@ URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which documents stay when each distinct text is kept once, over a new digest index."""
+    """Which documents stay when each distinct text is kept once, added batch by batch to a new digest index."""
     docs = read_table(spark, tables_dir, "documents")
-    return exact_dedup.DigestIndex(spark, scratch_dir(spark, "digests")).add(docs)
+    return exact_dedup.DigestIndex(spark, scratch_dir(spark, "digests")).add_in_order(docs)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

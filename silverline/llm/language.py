@@ -35,6 +35,8 @@ NAMES = sorted({name for _, name in SCRIPTS})
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 SIZES = (2, 3, 4)
+#: Words of texts whose path is found block by block.
+LONG = 20_000
 
 
 def scripts(vocabulary: pa.Array) -> np.ndarray:
@@ -77,6 +79,10 @@ class Model:
         best = total.argmax(1)
         labels = best[text_of]
         mixed = np.flatnonzero(self._may_switch(each, labels, text_of, n))
+        for i in mixed[words.counts[mixed] > LONG]:
+            text = slice(words.starts[i], words.starts[i + 1])
+            labels[text] = best_path_by_blocks(each[text], self.penalty)
+        mixed = mixed[words.counts[mixed] <= LONG]
         if len(mixed):
             place = np.concatenate([np.arange(words.starts[i], words.starts[i + 1]) for i in mixed])
             labels[place] = best_path(each[place], words.counts[mixed], self.penalty)
@@ -131,29 +137,83 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
     return labels
 
 
-def train(texts: pa.Array, languages: np.ndarray) -> Model:
-    """Count n-grams by language; every language weighs the same."""
-    names = sorted(set(languages.tolist())) or [UNKNOWN]
-    counts, written = np.zeros((BUCKETS, len(names))), np.zeros((len(NAMES), len(names)), bool)
-    for k, name in enumerate(names):
-        words = split(texts.filter(pa.array(languages == name)))
-        times = np.bincount(words.codes, minlength=len(words.vocabulary))
-        owner, bucket = subwords(words.vocabulary, SIZES, BUCKETS)
-        counts[:, k] = np.bincount(bucket, times[owner], BUCKETS)
-        used = np.bincount(scripts(words.vocabulary), times, len(NAMES))
-        written[:, k] = used > 0.01 * used[1:].sum()
-    share = np.log((counts + 0.5) / (counts.sum(0) + 0.5 * BUCKETS))
-    return Model(names, (share - share.mean(1, keepdims=True)).astype(np.float32), written)
+def best_path_by_blocks(scores: np.ndarray, penalty: float) -> np.ndarray:
+    """The labels of highest total score less ``penalty`` per change, for one long text.
+
+    The text is cut into as many blocks as each has words.  All blocks advance
+    together, first from every label they could begin with.  Their results,
+    joined from block to block, tell the scores that each one really begins with.
+    """
+    words, n = scores.shape
+    size = int(np.ceil(np.sqrt(words)))
+    count = -(-words // size)
+    steps = np.zeros((size, count, n))
+    padded = np.zeros((size * count, n))
+    padded[:words] = scores
+    steps[:] = padded.reshape(count, size, n).transpose(1, 0, 2)
+
+    through = np.broadcast_to(np.where(np.eye(n, dtype=bool), 0, -np.inf), (count, n, n))
+    for step in steps:
+        through = np.maximum(through, through.max(2, keepdims=True) - penalty) + step[:, None, :]
+    state = np.zeros((count, n))
+    for k in range(1, count):
+        state[k] = (state[k - 1][:, None] + through[k - 1]).max(0)
+
+    own, back = np.arange(n, dtype=np.int16), np.empty(steps.shape, np.int16)
+    for t, step in enumerate(steps):
+        switched = state.max(1, keepdims=True) - penalty
+        back[t] = np.where(state >= switched, own, state.argmax(1)[:, None])
+        state = np.maximum(state, switched) + step
+    # The labels of each block for every label it could end with; the next block tells with which it does.
+    at, ending = np.tile(own, (count, 1)), np.empty(steps.shape, np.int16)
+    for t in range(size - 1, -1, -1):
+        ending[t] = at
+        at = np.take_along_axis(back[t], at.astype(np.int64), 1)
+    labels, last = np.empty((count, size), np.int64), int(state[-1].argmax())
+    for k in range(count - 1, -1, -1):
+        labels[k] = ending[:, k, last]
+        last = int(at[k, last])
+    return labels.ravel()[:words]
+
+
+def model_of(counted: pa.Table) -> Model:
+    """The model from ``counted``: lang, place and times, where places from ``BUCKETS`` on stand for scripts.
+
+    Every language weighs the same.
+    """
+    names = sorted(set(counted["lang"].to_pylist())) or [UNKNOWN]
+    counts = np.zeros((BUCKETS + len(NAMES), len(names)))
+    of = np.asarray(pc.index_in(counted["lang"].combine_chunks(), pa.array(names)))
+    counts[np.asarray(counted["place"]), of] = np.asarray(counted["times"])
+    grams, used = counts[:BUCKETS], counts[BUCKETS:]
+    share = np.log((grams + 0.5) / (grams.sum(0) + 0.5 * BUCKETS))
+    return Model(names, (share - share.mean(1, keepdims=True)).astype(np.float32), used > 0.01 * used[1:].sum(0))
 
 
-def learn(labelled: DataFrame, per_language: int = 1500, longest: int = 100_000) -> Model:
+def learn(labelled: DataFrame, per_language: int = 1500, longest: int = 20_000) -> Model:
     """Learn from the texts and non-null lang of ``labelled`` (doc_id, text, lang).
 
-    The sample is bounded: ``per_language`` texts of each language, none over
-    ``longest`` characters.
+    The sample is bounded: ``per_language`` texts of each language, of which
+    each counts up to ``longest`` characters.  Spark counts their n-grams, so
+    only one number per language and bucket reaches the driver.
     """
-    sample = sample_per_class(labelled.select("doc_id", "lang"), labelled, "lang", per_language, longest).toArrow()
-    return train(sample["text"].combine_chunks(), np.array(sample["lang"].to_pylist(), dtype=object))
+    sample = sample_per_class(labelled.select("doc_id", "lang"), labelled, "lang", per_language, longest)
+
+    def run(batches):
+        for rows in slices(batches):
+            language = rows.column("lang").dictionary_encode()
+            words, of = split(rows.column("text")), np.asarray(language.indices, dtype=np.int64)
+            owner, bucket = subwords(words.vocabulary, SIZES, BUCKETS)
+            script = BUCKETS + scripts(words.vocabulary)
+            for k in range(len(language.dictionary)):
+                times = np.bincount(words.codes[of[words.text_of] == k], minlength=len(words.vocabulary))
+                found = np.bincount(np.concatenate([bucket, script]), np.concatenate([times[owner], times]), BUCKETS + len(NAMES))
+                place = np.flatnonzero(found)
+                names = language.dictionary.take(pa.array(np.full(len(place), k)))
+                yield pa.RecordBatch.from_arrays([names, pa.array(place), pa.array(found[place].astype(np.int64))], ["lang", "place", "times"])
+
+    counted = map_arrow(sample.select("lang", "text"), run, "lang string, place bigint, times bigint")
+    return model_of(counted.groupBy("lang", "place").agg(F.sum("times").alias("times")).toArrow())
 
 
 SPANS = "array<struct<lang: string, start: int, words: int>>"

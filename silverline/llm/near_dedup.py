@@ -8,9 +8,9 @@ threshold.  Documents joined by such links form a class.
 
 Large groups are never expanded into pairs.  Every member is first compared
 with one hub of its group.  After that only pairs from different classes are
-left, and of those an exact bound keeps the possible ones: what two members
-share with the hub, and which shingles no other candidate holds, limits what
-they can share with each other.
+left.  They meet in their rarest shingles (prefix filtering): if the shingles
+of a text are put in one order for all texts, near duplicates share one so far
+ahead that enough others can follow.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.llm.components import components
@@ -150,26 +150,48 @@ def _links(distinct: DataFrame, docs: DataFrame, threshold: float, size: int) ->
 
     # Members of one group that are still in different classes.
     joined = saved(components(links))
-    known = grouped.join(compared, ["a", "b"], "left").withColumn("shared", F.coalesce("shared", "n"))
-    labelled = saved(
-        known.join(joined, F.col("a") == F.col("node"), "left").select("key", F.col("a").alias("id"), "n", "own", "shared", F.coalesce("component", "a").alias("label"))
-    )
-    counts = labelled.groupBy("key", "label").agg(F.count("*").alias("times"))
-    main = saved(counts.groupBy("key").agg(F.max_by("label", "times").alias("main"), F.count("*").alias("labels")).where("labels > 1").drop("labels"))
-    apart = saved(labelled.join(main, "key").where("label != main").drop("main"))
-
-    # Two members share at most what both share with the hub, and of the rest what is not their own.
-    rest = lambda m: F.col(f"{m}.n") - F.col(f"{m}.shared") - F.col(f"{m}.own")
-    most = F.least("x.shared", "y.shared") + F.least(rest("x"), rest("y"))
-    possible = most >= threshold * (F.col("x.n") + F.col("y.n") - most)
-    left = saved(
-        apart.alias("x").join(labelled.alias("y"), "key").where((F.col("x.label") != F.col("y.label")) & possible)
-        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"), F.expr("x.n + y.n").alias("n")).distinct()
-    )
+    labelled = saved(grouped.select("key", F.col("a").alias("id"), "n").join(joined, F.col("id") == F.col("node"), "left").select("key", "id", "n", F.coalesce("component", "id").alias("label")))
+    torn = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
+    apart = saved(labelled.join(torn, "key", "left_semi").select("id", "n", "label").distinct())
+    left = saved(_possible(apart, texts, threshold, size))
     more = _compared(left.select("a", "b"), texts, size).join(left, ["a", "b"])
     return links.unionByName(more.where(F.col("shared") >= threshold * (F.col("n") - F.col("shared"))).select("a", "b"))
 
 
+def _possible(apart: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
+    """Pairs (a, b) of texts with different labels that can reach ``threshold``, and n, the shingles of both.
+
+    ``apart`` has id, n and label.  Shingles that texts of different labels
+    hold are put in order, rare ones first.  From the first one that two texts
+    share on, each must hold as many as they need in common.  The smaller text
+    of a pair needs more of its own, which leaves it few shingles to meet at.
+    """
+
+    def run(batches):
+        for rows in slices(batches):
+            found = shingles(rows.column("text"), size)
+            columns = [rows.column(c).take(pa.array(found.text)) for c in ("id", "n", "label")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found.value.view(np.int64))], ["id", "n", "label", "shingle"])
+
+    held = map_arrow(texts.join(apart, "id").select("id", "n", "label", "text"), run, "id bigint, n bigint, label bigint, shingle bigint")
+    seen = held.groupBy("shingle").agg(F.count("*").alias("times"), F.min("label").alias("low"), F.max("label").alias("high"))
+    from_here = F.row_number().over(Window.partitionBy("id").orderBy(F.col("times").desc(), "shingle"))
+    shared = held.join(seen.where("low != high").select("shingle", "times"), "shingle").withColumn("rest", from_here)
+    ahead = saved(shared.where(F.col("rest") >= threshold * F.col("n") - 1e-6).drop("times"))
+
+    # Texts of the most frequent label at a shingle meet only those of others.
+    counts = ahead.groupBy("shingle", "label").agg(F.count("*").alias("times"))
+    main = counts.groupBy("shingle").agg(F.max_by("label", "times").alias("main"), F.count("*").alias("labels")).where("labels > 1").drop("labels")
+    meeting = saved(ahead.join(main, "shingle"))
+    enough = lambda rest, n: (1 + threshold) * rest >= threshold * n - 1e-6
+    small = meeting.where(enough(F.col("rest"), 2 * F.col("n"))).withColumn("side", (F.col("label") == F.col("main")).cast("int"))
+    large = meeting.withColumn("side", F.explode(F.when(F.col("label") == F.col("main"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))))
+    fits = (F.col("x.label") != F.col("y.label")) & (F.col("x.n") <= F.col("y.n")) & enough(F.least("x.rest", "y.rest"), F.expr("x.n + y.n"))
+    return small.alias("x").join(large.alias("y"), ["shingle", "side"]).where(fits).select(
+        F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"), F.expr("x.n + y.n").alias("n")
+    ).distinct()
+
+
 def one_of_each(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of ``docs`` for each class of near duplicates, the one with the smallest id; null ids come last."""
     first = F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "id")).alias("first")

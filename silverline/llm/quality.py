@@ -15,11 +15,11 @@ from silverline.llm.subword_classifier import Scorer, Settings
 SETTINGS = Settings(epochs=6)
 
 
-def learn(labelled: DataFrame, docs: DataFrame, per_class: int = 2500, longest: int = 100_000) -> Scorer:
+def learn(labelled: DataFrame, docs: DataFrame, per_class: int = 2500, longest: int = 20_000) -> Scorer:
     """Learn from ``labelled`` (doc_id, quality: 1 good, 0 poor) and the texts of ``docs``.
 
-    The sample is bounded: ``per_class`` texts of each class, none over
-    ``longest`` characters.  Null labels and texts are left out.
+    The sample is bounded: ``per_class`` texts of each class, cut
+    after ``longest`` characters.  Null labels and texts are left out.
     """
     return subword_classifier.fit(labelled, docs, "quality", SETTINGS, per_class, longest)
 

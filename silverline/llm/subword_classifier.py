@@ -101,7 +101,7 @@ def fit(
     labelled: DataFrame, docs: DataFrame, label: str, settings: Settings, per_class: int, longest: int,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> Scorer:
-    """Train on up to ``per_class`` texts of each class, none over ``longest`` characters."""
+    """Train on up to ``per_class`` texts of each class, cut after ``longest`` characters."""
     binary = labelled.where(f"`{label}` IN (0, 1)").select(id_col, label)
     sample = sample_per_class(binary, docs, label, per_class, longest, id_col, text_col).orderBy(id_col, text_col).toArrow()
     return train(sample[text_col].combine_chunks(), np.asarray(sample[label], dtype=np.int64), settings)

@@ -29,6 +29,17 @@ def test_first_of_each_text_stays(spark, scratch):
     assert {r.doc_id for r in index.add(docs(spark, texts)).where("kept").collect()} == {1, 3, 4, 8}, "adding a batch again"
 
 
+def test_batches_in_order_decide_like_one(spark, scratch):
+    rows = [(i * 7 % 101, f"text {i % 13} {' ' * (i % 3)}") for i in range(101)] + [(None, "text 1 "), (None, "only"), (3, "text 21 "), (3, "text 21 ")]
+    path = scratch("digests")
+    once = exact_dedup.DigestIndex(spark, scratch("digests")).add(docs(spark, rows)).collect()
+    index = exact_dedup.DigestIndex(spark, path)
+    assert sorted(index.add_in_order(docs(spark, rows)).collect(), key=repr) == sorted(once, key=repr)
+    again = exact_dedup.DigestIndex(spark, path)
+    assert again.buckets == index.buckets and again.entries().count() == len({r.text_sha256 for r in once})
+    assert exact_dedup.DigestIndex(spark, scratch("digests")).add_in_order(docs(spark, [])).count() == 0
+
+
 def test_repeated_rows_and_empty_table(spark, scratch):
     index = exact_dedup.DigestIndex(spark, scratch("digests"), buckets=2)
     assert index.add(docs(spark, [])).count() == 0
@@ -53,6 +64,9 @@ def test_near_duplicates_match_brute_force(spark):
                 copy[rng.randrange(80)] = word()
             texts.append(" ".join(copy))
     texts += ["one two", "One  two", "one three", "", None]
+    template, passages = [word() for _ in range(150)], [[word() for _ in range(12)] for _ in range(6)]
+    for _ in range(40):  # share most of their words, some of them enough
+        texts.append(" ".join(sum((p for p in passages if rng.random() < 0.5), list(template)) + [word() for _ in range(rng.choice((0, 9, 25)))]))
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs(spark, enumerate(texts))).collect()}
     split = [(t or "").lower().split() for t in texts]
     sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} or {tuple(w)} for w in split]
@@ -66,6 +80,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_dedup.near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_texts_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    compared, compare = [], near_dedup._compared
+    monkeypatch.setattr(near_dedup, "_compared", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    template = " ".join(f"t{i}" for i in range(300))
+    for n in (200, 400):
+        texts = [(i, f"{template} " + " ".join(f"w{i}x{j}" for j in range(60))) for i in range(n)]
+        assert near_dedup.near_duplicates(docs(spark, texts)).select("class_id").distinct().count() == n
+    assert sum(compared[2:]) < 3 * sum(compared[:2]) < 30 * 400
+
+
 def test_pairs_at_the_threshold(spark):
     words = [f"w{i}" for i in range(129)]  # 125 shingles, of which the shorter text holds 100
     got = near_dedup.near_duplicates(docs(spark, [(1, " ".join(words[:104])), (2, " ".join(words))])).collect()

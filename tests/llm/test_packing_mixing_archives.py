@@ -1,7 +1,7 @@
 """Packing, mixing and archives: round trips and plain recomputation, over texts made up for the test."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +103,24 @@ def test_archives_give_back_every_page(spark, scratch):
     assert got[4].payload_digest == got[2].payload_digest and got[4].record_type == "revisit"
 
 
+def test_archives_of_pages_with_null_and_repeated_ids(spark, scratch):
+    a, b = "payload a " * 20, "payload b " * 20
+    pages = [(1, "u", a, "x"), (2, "u", a, "x"), (2, "u", b, "x"), (None, "u", a, "x"), (None, None, None, None), (3, "v", b, "x"), (3, "v", b, "x")]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string, payload string")
+    for compression in ("gzip", "none"):
+        path = scratch("warc")
+        warc.write_archives(table, path, compression=compression)
+        got = Counter((r.record_id, r.record_type, r.refers_to, r.payload) for r in warc.read_archives(spark, path).collect())
+        assert got == Counter({
+            ("1", "response", None, a): 1, ("2", "revisit", "1", None): 1, ("2", "response", None, b): 1, (None, "response", None, a): 1,
+            (None, "response", None, ""): 1, ("3", "revisit", "2", None): 2,
+        })
+    assert spark.read.text(path).where("value LIKE '%warcinfo%'").count() == 1
+    path = scratch("warc")
+    warc.write_archives(table.limit(0), path)
+    assert warc.read_archives(spark, path).count() == 0
+
+
 def test_licence_notices(spark):
     filler = "lorem ipsum dolor " * 200
     texts = [
