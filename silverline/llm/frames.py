@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import silverline
 from silverline.session import checkpoint_root, join_path, pin_utc
@@ -41,7 +42,7 @@ def one_row_of_each(docs: DataFrame, chosen: DataFrame, id_col: str, key: Column
     return rows.join(wanted, names, "left_semi").select("row.*")
 
 
-def map_arrow(df: DataFrame, run: Callable, schema: str) -> DataFrame:
+def map_arrow(df: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with this package on the Python path of workers that share the caller's disk.
 
     On a cluster the package is installed or sent with ``--py-files``.

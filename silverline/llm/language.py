@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silverline.llm.frames import map_arrow, sample_per_class, saved
+from silverline.llm.frames import map_arrow, sample_per_class
 from silverline.llm.words import SLICE_BYTES, Words, codepoints, slices, split, subwords
 
 #: First code point of blocks of letters and the script written with them; "" holds no letters of one script.
@@ -231,17 +231,9 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     names = pa.array([*model.languages, UNKNOWN], pa.string())
 
     def run(batches):
-        for rows in slices(batches, text_col, SLICE_BYTES * 8 // max(8, len(model.languages))):
-            texts = rows.column(text_col)
-            lettered = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False))
-            words = split(pc.if_else(pa.array(lettered), texts, pa.scalar(None, texts.type)))
-            labels, text_of, n = model.label(words), words.text_of, len(lettered)
-            counted = (scripts(words.vocabulary) > 0)[words.codes]
-            votes = np.zeros((n, len(model.languages)))
-            for k in range(len(model.languages)):
-                votes[:, k] = np.bincount(text_of, counted & (labels == k), n)
-            winner = np.where(lettered, votes.argmax(1), len(model.languages))
-            share = votes.max(1) / np.maximum(votes.sum(1), 1)
+        for rows in slices(batches, text_col, _slice_bytes(model)):
+            winner, share, labels, words = _labelled(rows.column(text_col), model)
+            text_of = words.text_of
             new = np.ones(len(labels), bool)
             new[1:] = (np.diff(labels) != 0) | (np.diff(text_of) != 0)
             begins = np.flatnonzero(new)
@@ -264,9 +256,29 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     return map_arrow(narrow, run, f"`{id_col}` {kind}, lang string, score double, spans {SPANS}")
 
 
-def identified(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` in whose text a language was found."""
-    key = F.xxhash64(id_col, text_col)  # ids can be null or repeated
-    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
-    unknown = saved(identify(keyed, model, "key", "text").where(F.col("lang") == UNKNOWN).select(F.col("key").alias("unknown")).distinct())
-    return docs.join(unknown, key == F.col("unknown"), "left_anti")
+def identified(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` in whose text a language is found, with all their columns."""
+
+    def run(batches):
+        for rows in slices(batches, text_col, _slice_bytes(model)):
+            found, _, _, _ = _labelled(rows.column(text_col), model)
+            yield rows.filter(pa.array(found < len(model.languages)))
+
+    # Without labelled texts all languages are unknown.
+    return docs.limit(0) if model.languages == [UNKNOWN] else map_arrow(docs, run, docs.schema)
+
+
+def _slice_bytes(model: Model) -> int:
+    return SLICE_BYTES * 4 // max(8, len(model.languages))
+
+
+def _labelled(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, Words]:
+    """For each text its main language (the number of languages if it has no letter) and that one's share; the labels of all words, and the words."""
+    lettered = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False))
+    words = split(pc.if_else(pa.array(lettered), texts, pa.scalar(None, texts.type)))
+    labels, text_of, n = model.label(words), words.text_of, len(lettered)
+    counted = (scripts(words.vocabulary) > 0)[words.codes]
+    votes = np.zeros((n, len(model.languages)))
+    for k in range(len(model.languages)):
+        votes[:, k] = np.bincount(text_of, counted & (labels == k), n)
+    return np.where(lettered, votes.argmax(1), len(model.languages)), votes.max(1) / np.maximum(votes.sum(1), 1), labels, words
