@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.operators import cleaning, conform, enrich
+from silverline.operators import analytics, cleaning, conform, enrich
 from silverline.plans import audit, backfill, loads, runs, scenarios, transform
 from silverline.plans.transform import silver_transform as _silver_transform
 from silverline.schema import as_raw
@@ -237,8 +237,8 @@ def silver_overwrite(spark: SparkSession, tables_dir: str, cap: int = cleaning.D
     raw = raw_events(spark, tables_dir)
     table = silver_table(spark, scratch_dir(spark, "overwrite"))
     older = raw.where(F.col("event_time") <= F.lit(cut).cast("timestamp_ntz"))
-    write_sorted_silver(table, conform.conform_silver_types(_silver_transform(older, cap)), REPLACE)
-    write_sorted_silver(table, conform.conform_silver_types(_silver_transform(raw, cap)), REPLACE)
+    write_sorted_silver(table, conform.conform_silver_types(_silver_transform(older, cap)), REPLACE, older)
+    write_sorted_silver(table, conform.conform_silver_types(_silver_transform(raw, cap)), REPLACE, raw)
     return table.read()
 
 
@@ -249,15 +249,15 @@ def silver_append(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFA
     cut_at = F.lit(cut).cast("timestamp_ntz")
     first = raw.where(F.col("event_time") <= cut_at)
     second = raw.where(F.col("event_time") > cut_at)
-    write_sorted_silver(table, conform.conform_silver_types(_silver_transform(first, cap)), REPLACE)
-    write_sorted_silver(table, conform.conform_silver_types(_silver_transform(second, cap)), APPEND)
+    write_sorted_silver(table, conform.conform_silver_types(_silver_transform(first, cap)), REPLACE, first)
+    write_sorted_silver(table, conform.conform_silver_types(_silver_transform(second, cap)), APPEND, second)
     return table.read()
 
 
 def sorted_layout(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
     """Per event date of the stored silver table: count, first and last time, and sortedness."""
     table = silver_table(spark, scratch_dir(spark, "layout"))
-    write_sorted_silver(table, conform_silver_types(spark, tables_dir, cap), REPLACE)
+    write_sorted_silver(table, conform_silver_types(spark, tables_dir, cap), REPLACE, raw_events(spark, tables_dir))
     return audit.sorted_layout_report(table)
 
 
@@ -576,3 +576,39 @@ GROUP BY event_time, event_type, product_id, category_id, category_code, top_cat
          price, user_id, user_session, event_date, event_hour, day_of_week
 HAVING sum(l) <> sum(r)
 """
+
+
+def ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns and sizes of a new warehouse's tables, created, loaded with all raw events, and created again."""
+    wh = runs.Warehouse.at(spark, scratch_dir(spark, "ensure-tables"))
+    wh.ensure_tables()
+    wh.raw.write(raw_events(spark, tables_dir), APPEND)
+    wh.ensure_tables()
+    return audit.table_columns(spark, {"raw": wh.raw, "silver": wh.silver})
+
+
+def double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The CSV lines that the raw table holds more than once after all load requests, and the requests that loaded them."""
+    csv, requests = event_csv(spark, tables_dir), read_table(spark, tables_dir, "load_requests")
+    outcomes = loads.run_load_requests(spark, raw_table(spark, scratch_dir(spark, "double-loads")), csv, requests)
+    return loads.double_loads(csv, requests, outcomes)
+
+
+def session_summary(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """What each session in silver did, how long it took and what it spent."""
+    return analytics.session_summary(full_snapshot(spark, tables_dir, cap))
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """The products that sessions in silver left in the cart."""
+    return analytics.abandoned_carts(full_snapshot(spark, tables_dir, cap))
+
+
+def sales_report(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """Purchases in silver per date and category, with totals."""
+    return analytics.sales_report(full_snapshot(spark, tables_dir, cap))
+
+
+def user_retention(spark: SparkSession, tables_dir: str, cap: int = cleaning.DEFAULT_CAP) -> DataFrame:
+    """How many of the users first seen on a date come back on later dates."""
+    return analytics.user_retention(full_snapshot(spark, tables_dir, cap))

@@ -91,14 +91,16 @@ def drop_oversized_sessions(
     cap: int = DEFAULT_CAP,
     by: Sequence[str] = (),
     max_inline_keys: int = MAX_INLINE_KEYS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Bot filter: drop every event of a session with more than ``cap`` cleaned events.
 
     ``by`` names columns that split the count, e.g. a batch number when each
     batch is capped on its own.  Sessions survive whole or not at all.
+    Sessions are counted in ``counted``, the same events, if that is given.
     """
     # Fresh names on the key side keep the self-join unambiguous.
-    over = oversized_sessions(clean, cap, by).select(
+    over = oversized_sessions(clean if counted is None else counted, cap, by).select(
         *[F.col(c).alias(f"_over_{c}") for c in by], F.col("session_key").alias("_over_key")
     )
     rows = over.limit(max_inline_keys + 1).collect()

@@ -28,6 +28,12 @@ def count_reconciliation(spark: SparkSession, source: DataFrame, target: Committ
     return spark.createDataFrame([(source_rows, target_rows)], COUNTS_SCHEMA)
 
 
+def table_columns(spark: SparkSession, tables: dict[str, CommittedTable]) -> DataFrame:
+    """One row per table and column: its declared type, and the rows of the table."""
+    rows = [(name, f.name, f.dataType.simpleString(), table.count()) for name, table in tables.items() for f in table.read().schema]
+    return spark.createDataFrame(rows, "table_name string, column_name string, column_type string, row_count bigint")
+
+
 def sorted_layout_report(table: CommittedTable) -> DataFrame:
     """Per ``event_date``: row count, first and last time, and whether storage order is sorted.
 

@@ -5,8 +5,9 @@ A run:
 1. records ``pending`` and ``running`` in the ledger;
 2. (incremental) refuses to run while the latest full run has failed, restores
    a mark lost after a commit, and reads the current mark ``lo``;
-3. reads the batch bounds and size in one aggregate: ``hi``, the greatest
-   time above ``lo`` (any non-NULL time in a full run), and the row count;
+3. counts the batch by time in one aggregate, which gives ``hi``, the greatest
+   time above ``lo`` (any non-NULL time in a full run), and the ranges of time
+   that the write deals to its tasks;
 4. skips the write when nothing was read (the table and the mark stay);
 5. transforms the rows with ``lo < t <= hi`` (literal bounds, pushed into the
    source scan), conforms them and counts rejects in the same pass, and writes
@@ -47,6 +48,8 @@ from silverline.sources.tables import (
     REPLACE,
     CommittedTable,
     MarkUpdate,
+    TimeRanges,
+    raw_table,
     silver_layout,
     silver_table,
     sorted_within_dates,
@@ -67,13 +70,17 @@ class RunRefused(RuntimeError):
 
 @dataclass
 class Warehouse:
-    """Where one pipeline keeps its state: the silver table, its marks and its ledger."""
+    """Where one pipeline keeps its state: the silver table, its marks and its ledger.
+
+    ``raw`` is where events are loaded to; runs can also read them from elsewhere.
+    """
 
     silver: CommittedTable  # or any target with the same write/read/last_mark methods
     marks: MarkStore
     ledger: RunLedger
     mark_name: str = DEFAULT_MARK
     mark_expression: str = DEFAULT_MARK_EXPRESSION
+    raw: CommittedTable | None = None
 
     @classmethod
     def at(
@@ -83,22 +90,29 @@ class Warehouse:
         mark_name: str = DEFAULT_MARK,
         mark_expression: str = DEFAULT_MARK_EXPRESSION,
     ) -> Warehouse:
-        """A warehouse with its three tables in folders under ``root``."""
+        """A warehouse with its tables in folders under ``root``."""
         return cls(
             silver_table(spark, join_path(root, "silver")),
             MarkStore(spark, join_path(root, "marks")),
             RunLedger(spark, join_path(root, "ledger")),
             mark_name,
             mark_expression,
+            raw_table(spark, join_path(root, "raw")),
         )
 
+    def ensure_tables(self) -> None:
+        """Create the raw and silver tables, empty, where they are missing; others keep their rows."""
+        for table in (self.raw, self.silver):
+            if hasattr(table, "ensure"):
+                table.ensure()
+
     def restore_mark(self) -> None:
         """Store the mark of the newest commit if storing it failed after the commit."""
         self.marks.catch_up(self.mark_name, self.silver.last_mark(self.mark_name))
 
     def refresh(self) -> None:
         """Read all state anew, so that a run sees what other processes have done."""
-        for store in (self.silver, self.marks, self.ledger):
+        for store in (self.raw, self.silver, self.marks, self.ledger):
             if hasattr(store, "refresh"):
                 store.refresh()
 
@@ -227,7 +241,7 @@ def _run(
                 }
             ]
         )
-        _ensure_target(wh)
+        wh.ensure_tables()
         raise
     wh.ledger.record(
         [
@@ -248,12 +262,6 @@ def _run(
     return metrics
 
 
-def _ensure_target(wh: Warehouse) -> None:
-    """Create the silver table, empty, if no run has written it (a write creates it too)."""
-    if hasattr(wh.silver, "ensure"):
-        wh.silver.ensure()
-
-
 def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mode, t0, stats=None) -> RunMetrics:
     expr = F.expr(wh.mark_expression)
     if mode == INCREMENTAL:
@@ -261,35 +269,43 @@ def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mo
             raise RunRefused("the latest full run failed: run a full snapshot first")
         lo = wh.current_mark()
     else:
+        if wh.raw is not None:
+            wh.raw.ensure()  # the run itself creates silver
         wh.restore_mark()
         lo = None
 
+    sorts = getattr(wh.silver, "sorted_layout", True)
     if stats is not None:
         rows_read, hi = stats(lo)
+        ranges = None
     else:
-        row = source.where(mark_bounds(expr, lo)).agg(F.count(F.lit(1)).alias("n"), F.max(expr).alias("hi")).first()
-        rows_read, hi = int(row["n"]), row["hi"]
+        ranges = TimeRanges.of(source.where(mark_bounds(expr, lo)), expr)
+        rows_read, hi = ranges.rows, ranges.last
     if hook:
         hook("read")
     if rows_read == 0:
-        _ensure_target(wh)
+        wh.ensure_tables()
         return RunMetrics(run_id, mode, 0, 0, 0, write_mode, round(time.perf_counter() - t0, 3), lo)
 
     batch_rows = source.where(mark_bounds(expr, lo, hi))
-    silver = silver_transform(batch_rows, cap).select(*SILVER_COLUMNS, reject_reason().alias(REASON))
+    read = Observation(f"read_{run_id.replace('-', '')}")
+    observed = batch_rows.observe(read, F.count(F.lit(1)).alias("rows"))
+    silver = silver_transform(observed, cap, counted=batch_rows).select(*SILVER_COLUMNS, reject_reason().alias(REASON))
     # Laid out as stored: whole seconds, not the fractions of the raw times.
     silver = silver.select(*conformed_columns(), REASON)
     counts = Observation(f"run_{run_id.replace('-', '')}")
     # Observed after the layout step, i.e. in the write stage, so each task counts once.
     # Parquet targets store silver sorted and partitioned by date; a database sorts for itself.
-    laid_out = silver_layout(silver) if getattr(wh.silver, "sorted_layout", True) else silver
+    if sorts and ranges is None:
+        ranges = TimeRanges.of(batch_rows)
+    laid_out = silver_layout(silver, ranges) if sorts else silver
     laid_out = laid_out.observe(
         counts,
         F.count(F.when(F.col(REASON).isNull(), F.lit(1))).alias("written"),
         F.count(F.col(REASON)).alias("rejected"),
     )
     final = laid_out.where(F.col(REASON).isNull()).drop(REASON)
-    if getattr(wh.silver, "sorted_layout", True):
+    if sorts:
         final = sorted_within_dates(final)
     mark = MarkUpdate(wh.mark_name, wh.mark_expression, hi, wh.marks.top_batch(wh.mark_name) + 1)
     commit = wh.silver.write(
@@ -309,7 +325,7 @@ def _body(spark, source, wh: Warehouse, mode, cap, hook, batch, run_id, write_mo
     return RunMetrics(
         run_id,
         mode,
-        rows_read,
+        int(read.get["rows"]),
         int(commit["rows"]),
         rejected,
         write_mode,

@@ -25,6 +25,7 @@ def silver_transform(
     cap: int | None = DEFAULT_CAP,
     by: Sequence[str] = (),
     oversized: Sequence[str] | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Clean and enrich raw events into the fourteen silver columns.
 
@@ -32,13 +33,14 @@ def silver_transform(
     number when each batch is capped on its own); they are kept after the
     silver columns.  ``cap=None`` skips the session filter, for callers that
     know no session can exceed the cap; ``oversized`` gives the session keys
-    to drop when the caller has already counted them.
+    to drop when the caller has already counted them; ``counted`` gives the
+    same raw events to count sessions in, when ``raw`` itself is observed.
     """
     clean = basic_clean(raw)
     if oversized is not None:
         kept = clean.where(~session_key().isin(list(oversized))) if oversized else clean
     else:
-        kept = clean if cap is None else drop_oversized_sessions(clean, cap, by)
+        kept = clean if cap is None else drop_oversized_sessions(clean, cap, by, counted=None if counted is None else basic_clean(counted))
     enriched = fill_defaults(time_features(category_levels(kept)))
     # Input columns beyond the raw ones (labels such as an event id, batch
     # numbers) are carried through after the silver columns.

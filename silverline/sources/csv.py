@@ -39,6 +39,7 @@ INTEGER_COLUMNS = ("product_id", "category_id", "user_id")
 DOUBLE_COLUMNS = ("price",)
 MAX_BROADCAST_FILES = 100_000
 MAX_BROADCAST_SPLITS = 1_000_000
+MAX_INLINE_FILES = 1_000
 
 # from_csv options: double-quote quoting with "" as an escaped quote, nothing trimmed.
 CSV_OPTIONS = {
@@ -132,7 +133,7 @@ class EventCsv:
         )
         n_files = positions.limit(MAX_BROADCAST_FILES + 1).count()
         self.headers = F.broadcast(positions) if n_files <= MAX_BROADCAST_FILES else positions
-        self._bad_files: list[str] | None = None
+        self._parsed: DataFrame | None = None
 
     # -- files ------------------------------------------------------------
 
@@ -147,14 +148,7 @@ class EventCsv:
     def failed_files(self) -> DataFrame:
         """Every file that cannot load, with the reason: no event_time column, or bad numbers."""
         no_time = self.files_without_event_time().select("file_name", F.lit("no event_time column").alias("reason"))
-        failed = self._bad_file_names()
-        if len(failed) <= MAX_BROADCAST_FILES:
-            spark = self.lines.sparkSession
-            bad = spark.createDataFrame([(f,) for f in failed], "file_name string")
-        else:
-            bad = self._numeric_failures()
-        bad = bad.select("file_name", F.lit("text that is not a number").alias("reason"))
-        return no_time.unionByName(bad)
+        return no_time.unionByName(self._bad_files().select("file_name", F.lit("text that is not a number").alias("reason")))
 
     # -- rows ---------------------------------------------------------------
 
@@ -183,32 +177,30 @@ class EventCsv:
             *[c for c in scanned.columns if c not in self.columns], *[csvfields.normalize_missing(F.col(c)).alias(c) for c in self.columns]
         )
 
-    def failed_requests(self, lines: DataFrame) -> DataFrame:
-        """``request_id`` of the requests that select a row with text that is not a number."""
-        return self._numeric_failures(self.normalized(lines), "request_id")
+    def stored(self, lines: DataFrame) -> DataFrame:
+        """Typed rows of ``lines``, and ``bad``: whether a number field holds other text.
 
-    def _numeric_failures(self, norm: DataFrame | None = None, by: str = "file_name") -> DataFrame:
-        norm = self.normalized() if norm is None else norm
+        Whether a file or a load request fails is known only after all its
+        lines were parsed.  So they are parsed once, stored in the session's
+        checkpoint folder, and judged and read from there.
+        """
+        norm = self.normalized(lines)
         bad = F.lit(False)
-        for c in INTEGER_COLUMNS:
-            bad = bad | csvfields.bad_number(F.col(c), True)
-        for c in DOUBLE_COLUMNS:
-            bad = bad | csvfields.bad_number(F.col(c), False)
-        return norm.groupBy(by).agg(F.bool_or(bad).alias("bad")).where("bad").select(by)
-
-    def _bad_file_names(self) -> list[str]:
-        """Names of files with bad numeric text, found once per instance (at most
-        ``MAX_BROADCAST_FILES + 1`` are kept; more means the join path is used)."""
-        if self._bad_files is None:
-            rows = self._numeric_failures().limit(MAX_BROADCAST_FILES + 1).collect()
-            self._bad_files = [r["file_name"] for r in rows]
-        return self._bad_files
-
-    def _without_failed(self, df: DataFrame) -> DataFrame:
-        failed = self._bad_file_names()
-        if len(failed) <= MAX_BROADCAST_FILES:
-            return df.where(~F.col("file_name").isin(failed)) if failed else df
-        return df.join(self._numeric_failures(), "file_name", "left_anti")
+        for c in (*INTEGER_COLUMNS, *DOUBLE_COLUMNS):
+            bad = bad | csvfields.bad_number(F.col(c), c in INTEGER_COLUMNS)
+        typed = self.typed(norm, bad.alias("bad"))
+        path = scratch_dir(lines.sparkSession, "csv-rows")
+        typed.write.parquet(path)
+        return lines.sparkSession.read.schema(typed.schema).parquet(path)
+
+    def parsed(self) -> DataFrame:
+        """``stored`` for all lines, once per instance."""
+        if self._parsed is None:
+            self._parsed = self.stored(self.lines)
+        return self._parsed
+
+    def _bad_files(self) -> DataFrame:
+        return self.parsed().where("bad").select("file_name").distinct()
 
     def event_times(self) -> DataFrame:
         """``(file_name, line_no, event_time)`` parsed to UTC ``timestamp_ntz``; bad text NULL."""
@@ -218,20 +210,17 @@ class EventCsv:
 
     def numbers(self) -> DataFrame:
         """``(file_name, line_no, product_id, category_id, user_id, price)`` of files without bad numbers."""
-        norm = self._without_failed(self.normalized())
-        return norm.select(
-            "file_name",
-            "line_no",
-            *[csvfields.integer_part(F.col(c)).alias(c) for c in INTEGER_COLUMNS],
-            *[csvfields.to_double(F.col(c)).alias(c) for c in DOUBLE_COLUMNS],
-        )
+        return self.rows().select("file_name", "line_no", *INTEGER_COLUMNS, *DOUBLE_COLUMNS)
 
     def rows(self) -> DataFrame:
         """Typed raw rows of every data line of the files that load, with ``file_name, line_no``."""
-        return self.typed(self._without_failed(self.normalized()))
+        good, failed = self.parsed().drop("bad"), [r["file_name"] for r in self._bad_files().limit(MAX_INLINE_FILES + 1).collect()]
+        if len(failed) > MAX_INLINE_FILES:
+            return good.join(self._bad_files(), "file_name", "left_anti")
+        return good.where(~F.col("file_name").isin(failed)) if failed else good
 
-    def typed(self, norm: DataFrame) -> DataFrame:
-        """Rows of ``normalized`` with the types of the raw table."""
+    def typed(self, norm: DataFrame, *more: Column) -> DataFrame:
+        """Rows of ``normalized`` with the types of the raw table, and the columns ``more``."""
         typed = {
             "event_time": csvfields.parse_event_time(F.col("event_time")),
             **{c: csvfields.integer_part(F.col(c)) for c in INTEGER_COLUMNS},
@@ -241,10 +230,11 @@ class EventCsv:
         return norm.select(
             *[c for c in norm.columns if c not in self.columns],
             *[typed[f.name].cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields],
+            *more,
         )
 
 
-def select_slices(rows: DataFrame, requests: DataFrame) -> DataFrame:
+def select_slices(rows: DataFrame, requests: DataFrame, how: str = "inner") -> DataFrame:
     """Rows (with ``file_name, line_no``) inside the slice of each load request, plus ``request_id``.
 
     Data row ``i`` is line ``i + 1``; a request selects ``s < i <= s + m`` with
@@ -252,7 +242,8 @@ def select_slices(rows: DataFrame, requests: DataFrame) -> DataFrame:
     (unbounded when NULL).  Selection is by position only.  The requests (a
     command queue) are broadcast after a size check, so the rows are joined
     on ``file_name`` in place, without a shuffle; a row selected by two
-    overlapping requests appears twice.
+    overlapping requests appears twice.  With ``how="left_semi"`` every row in
+    any slice appears once, without ``request_id``.
     """
     reqs = requests.select(
         "request_id",
@@ -268,7 +259,7 @@ def select_slices(rows: DataFrame, requests: DataFrame) -> DataFrame:
         & (i > F.col("_s"))
         & (F.col("_m").isNull() | (i <= F.col("_s") + F.col("_m")))
     )
-    return rows.where(F.col("line_no") > 1).join(reqs, cond).drop("_req_file", "_s", "_m")
+    return rows.where(F.col("line_no") > 1).join(reqs, cond, how).drop("_req_file", "_s", "_m")
 
 
 def slice_lines(requests: DataFrame, lines: DataFrame) -> DataFrame:

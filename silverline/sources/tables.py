@@ -24,8 +24,10 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -56,6 +58,11 @@ COMMIT_SCHEMA = StructType(
     ]
 )
 
+#: Width of the time buckets that the layout counts events in; it divides a day.
+BUCKET_SECONDS = 300
+#: Rows of a write task: with fewer in all, not every core gets one, and no task gets many more.
+LEAST_TASK_ROWS, MOST_TASK_ROWS = 20_000, 2_000_000
+
 REPLACE = "replace"
 APPEND = "append"
 REPLACE_DATES = "replace_dates"
@@ -287,15 +294,51 @@ def raw_table(spark: SparkSession, root: str) -> CommittedTable:
     return CommittedTable(spark, root, RAW_SCHEMA)
 
 
-def silver_layout(df: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TimeRanges:
+    """Ranges of event time with about equally many rows, one for each task of a write.
+
+    Taken from a histogram with one row per ``BUCKET_SECONDS`` that hold
+    events, some 100,000 a year, so it is small enough for the driver and for a
+    broadcast at any number of events.
+    """
+
+    rows: int
+    last: dt.datetime | None
+    table: pa.Table  # bucket and range of it
+    ranges: int
+
+    @classmethod
+    def of(cls, events: DataFrame, newest: Column | None = None) -> TimeRanges:
+        """The ranges of ``events``, and in the same pass their number and the greatest ``newest``."""
+        newest = F.col("event_time") if newest is None else newest
+        found = events.groupBy(_bucket().alias("bucket")).agg(F.count(F.lit(1)).alias("rows"), F.max(newest).alias("last")).toArrow().sort_by("bucket")
+        sizes = found["rows"].to_pylist()
+        total = sum(sizes)
+        tasks = min(events.sparkSession.sparkContext.defaultParallelism, -(-total // LEAST_TASK_ROWS))
+        ranges = max(1, tasks, -(-total // MOST_TASK_ROWS))
+        place = [(before + size // 2) * ranges // total for before, size in zip(accumulate(sizes, initial=0), sizes, strict=False)]
+        table = pa.table({"bucket": found["bucket"], "range": pa.array(place, pa.int32())})
+        return cls(total, max((x for x in found["last"].to_pylist() if x is not None), default=None), table, ranges)
+
+
+def _bucket() -> Column:
+    return F.floor(F.unix_seconds(F.col("event_time").cast("timestamp")) / BUCKET_SECONDS)
+
+
+def silver_layout(df: DataFrame, ranges: TimeRanges | None = None) -> DataFrame:
     """Partition silver rows so that each date's files are in sorted order.
 
-    ``df`` must hold the values as they are stored.  Rows are range-partitioned
-    on (event_date, event_time, product_id): a busy date is split over many
+    Each task gets one range of event time: a busy date is split over many
     tasks, each writing an ordered slice, and the file name order follows the
-    ranges.  The exchange samples its input once to find the bounds.
+    ranges.  ``ranges`` come from ``df`` or from events that include all of its
+    times; without them they are counted from ``df`` in a pass of its own.
     """
-    return df.repartitionByRange(*SILVER_PARTITION_COLUMNS, *SILVER_SORT_COLUMNS)
+    ranges = TimeRanges.of(df) if ranges is None else ranges
+    if ranges.ranges == 1:
+        return df.repartitionById(1, F.lit(0))
+    place = F.broadcast(df.sparkSession.createDataFrame(ranges.table).toDF("_bucket", "_range"))
+    return df.join(place, _bucket() == F.col("_bucket"), "left").repartitionById(ranges.ranges, "_range").drop("_bucket", "_range")
 
 
 def sorted_within_dates(df: DataFrame) -> DataFrame:
@@ -303,9 +346,12 @@ def sorted_within_dates(df: DataFrame) -> DataFrame:
     return df.sortWithinPartitions(*SILVER_PARTITION_COLUMNS, *SILVER_SORT_COLUMNS)
 
 
-def write_sorted_silver(table: CommittedTable, df: DataFrame, mode: str, **kwargs) -> Row:
-    """Write silver rows in the sorted, date-partitioned layout."""
-    return table.write(sorted_within_dates(silver_layout(df)), mode, **kwargs)
+def write_sorted_silver(table: CommittedTable, df: DataFrame, mode: str, events: DataFrame | None = None, **kwargs) -> Row:
+    """Write silver rows in the sorted, date-partitioned layout.
+
+    ``events``, the raw events that ``df`` was made from, spare a pass over ``df``.
+    """
+    return table.write(sorted_within_dates(silver_layout(df, TimeRanges.of(df if events is None else events))), mode, **kwargs)
 
 
 def compact_silver(table: CommittedTable) -> Row | None:
