@@ -129,7 +129,7 @@ def _text_hash(text_col: str) -> Column:
 
 
 def _links(distinct: DataFrame, docs: DataFrame, threshold: float, size: int) -> DataFrame:
-    """Enough links between different texts to hold every class together."""
+    """Enough links between different texts to hold every class together, most of them to the smallest text of a class."""
     keys = distinct.select("id", F.explode(F.array_distinct("bands")).alias("key"))
     shared = saved(keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"))
     together = saved(keys.join(shared, "key"))
@@ -155,7 +155,8 @@ def _links(distinct: DataFrame, docs: DataFrame, threshold: float, size: int) ->
     apart = saved(labelled.join(torn, "key", "left_semi").select("id", "n", "label").distinct())
     left = saved(_possible(apart, texts, threshold, size))
     more = _compared(left.select("a", "b"), texts, size).join(left, ["a", "b"])
-    return links.unionByName(more.where(F.col("shared") >= threshold * (F.col("n") - F.col("shared"))).select("a", "b"))
+    known = joined.where("node != component").toDF("a", "b")
+    return known.unionByName(more.where(F.col("shared") >= threshold * (F.col("n") - F.col("shared"))).select("a", "b"))
 
 
 def _possible(apart: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
