@@ -22,11 +22,15 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        ends = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+        both = links.select(ends)
         smallest = saved(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")))
-        large = saved(both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        large = saved(links.toDF("b", "a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         smallest = saved(large.groupBy("a").agg(F.min("b").alias("low")))
         passed = large.join(smallest, "a").where("b != low").select("b", "low").toDF("a", "b")
         links = saved(passed.unionByName(smallest.toDF("a", "b")).distinct())
+        # Spark removes the shuffle files of earlier steps only once its driver has collected what refers to them.
+        del both, smallest, large, passed
+        links.sparkSession.sparkContext._jvm.System.gc()
     roots = links.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return links.toDF("node", "component").unionByName(roots)
