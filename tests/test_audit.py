@@ -133,6 +133,6 @@ def test_counts_and_reset_of_a_database_target(spark, scratch):
 
 
 def test_every_database_range_lies_above_the_mark():
-    clauses = range_predicates("event_time", DAY, DAY + dt.timedelta(days=8), 8, lo=DAY)
+    clauses = range_predicates("event_time", [DAY + dt.timedelta(days=d) for d in range(1, 8)], lo=DAY)
     assert len(clauses) == 8
     assert all("\"event_time\" > {ts '2026-03-01 00:00:00'}" in c for c in clauses)
