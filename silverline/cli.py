@@ -5,7 +5,7 @@
 
     spark-submit $SUBMIT full        --raw RAW --warehouse WH [--cap N]
     spark-submit $SUBMIT incremental --raw RAW --warehouse WH [--cap N]
-    spark-submit $SUBMIT load-csv    --csv FILES --raw-table RAW --file NAME [--skip N] [--limit N] [--append]
+    spark-submit $SUBMIT load-csv    --csv FILES --raw-table RAW --file NAME [--skip N] [--limit N] [--append] [--lines FOLDER]
     spark-submit $SUBMIT stream      --landing DIR --warehouse WH --checkpoint DIR [--cap N]
     spark-submit $SUBMIT status      --warehouse WH [--id RUN_ID]
     spark-submit $SUBMIT history     --warehouse WH [--limit N]
@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--raw-table", required=True)
     c.add_argument("--file", required=True)
     c.add_argument("--skip", type=int, default=0)
+    c.add_argument("--lines", help="new folder that keeps the numbered lines for later slices of the same files")
     c.add_argument("--limit", type=int, default=None)
     c.add_argument("--append", action="store_true")
     c = sub.add_parser("stream")
@@ -93,7 +94,7 @@ def run(spark: SparkSession, argv: Sequence[str]) -> dict:
         return _rows(audit.count_reconciliation(spark, _raw(spark, args), wh.silver))[0]
     if args.command == "load-csv":
         table = raw_table(spark, args.raw_table)
-        csv = EventCsv.from_files(spark, args.csv)
+        csv = EventCsv.from_files(spark, args.csv, keep=args.lines)
         rows = loads.load_csv_slice(spark, table, csv, args.file, args.skip, args.limit, append=args.append)
         return {"file": args.file, "rows_loaded": rows, "append": args.append}
     if args.command == "stream":

@@ -26,13 +26,15 @@ aggregation, so a file holding a third of all lines is no hot spot.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline.functions import csvfields
 from silverline.schema import CSV_LINES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from silverline.session import checkpoint_root, scratch_dir
+from silverline.session import checkpoint_root, join_path, path_exists, scratch_dir
 
 TEXT_COLUMNS = ("event_type", "category_code", "brand", "user_session")
 INTEGER_COLUMNS = ("product_id", "category_id", "user_id")
@@ -40,6 +42,8 @@ DOUBLE_COLUMNS = ("price",)
 MAX_BROADCAST_FILES = 100_000
 MAX_BROADCAST_SPLITS = 1_000_000
 MAX_INLINE_FILES = 1_000
+MAX_INLINE_RANGES = 100
+MAX_LONG = 2**63 - 1
 
 # from_csv options: double-quote quoting with "" as an escaped quote, nothing trimmed.
 CSV_OPTIONS = {
@@ -116,9 +120,19 @@ class EventCsv:
     """
 
     @classmethod
-    def from_files(cls, spark: SparkSession, paths: str | Sequence[str]) -> EventCsv:
-        """The event CSV files at ``paths`` (files or folders) on storage."""
-        return cls(read_csv_lines(spark, paths))
+    def from_files(cls, spark: SparkSession, paths: str | Sequence[str], keep: str | None = None) -> EventCsv:
+        """The event CSV files at ``paths`` (files or folders) on storage.
+
+        With ``keep``, the numbered lines are stored in that new folder, and a
+        later call with the same folder reads them from there instead of the
+        files: a slice then reads only the parts of the folder that hold its
+        lines.  Name another folder after files change.
+        """
+        if keep is None:
+            return cls(read_csv_lines(spark, paths))
+        if not path_exists(spark, join_path(keep, "_SUCCESS")):
+            read_csv_lines(spark, paths).write.parquet(keep)
+        return cls(spark.read.schema(CSV_LINES_SCHEMA).parquet(keep))
 
     def __init__(self, lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> None:
         lines = lines.select(*CSV_LINES_SCHEMA.fieldNames())
@@ -234,6 +248,12 @@ class EventCsv:
         )
 
 
+def _lines_between(file_name: str, after: int, last: int) -> Column:
+    """Whether a line of ``file_name`` comes later than ``after`` and not later than ``last``."""
+    line_no = F.col("line_no")
+    return (F.col("file_name") == file_name) & (line_no > min(after, MAX_LONG)) & (line_no <= min(last, MAX_LONG))
+
+
 def select_slices(rows: DataFrame, requests: DataFrame, how: str = "inner") -> DataFrame:
     """Rows (with ``file_name, line_no``) inside the slice of each load request, plus ``request_id``.
 
@@ -241,7 +261,9 @@ def select_slices(rows: DataFrame, requests: DataFrame, how: str = "inner") -> D
     ``s`` its ``skip_rows`` (0 when negative) and ``m`` its ``max_rows``
     (unbounded when NULL).  Selection is by position only.  The requests (a
     command queue) are broadcast after a size check, so the rows are joined
-    on ``file_name`` in place, without a shuffle; a row selected by two
+    on ``file_name`` in place, without a shuffle.  Requests for few files also
+    become a filter on file and line number, which reaches the scan and skips
+    the row groups of a lines table that no request needs.  A row selected by two
     overlapping requests appears twice.  With ``how="left_semi"`` every row in
     any slice appears once, without ``request_id``.
     """
@@ -251,7 +273,15 @@ def select_slices(rows: DataFrame, requests: DataFrame, how: str = "inner") -> D
         F.greatest(F.col("skip_rows"), F.lit(0)).alias("_s"),
         F.col("max_rows").alias("_m"),
     )
-    n = reqs.limit(MAX_BROADCAST_FILES + 1).count()
+    rows = rows.where(F.col("line_no") > 1)
+    end = F.coalesce(F.try_add("_s", "_m"), F.lit(MAX_LONG))
+    files = reqs.groupBy("_req_file").agg(F.count("*").alias("n"), F.min("_s").alias("after"), F.max(end).alias("end"))
+    ranges = files.limit(MAX_INLINE_RANGES + 1).collect()
+    if len(ranges) <= MAX_INLINE_RANGES:
+        n = sum(r["n"] for r in ranges)
+        rows = rows.where(reduce(or_, [_lines_between(r["_req_file"], r["after"] + 1, r["end"] + 1) for r in ranges], F.lit(False)))
+    else:
+        n = reqs.limit(MAX_BROADCAST_FILES + 1).count()
     reqs = F.broadcast(reqs) if n <= MAX_BROADCAST_FILES else reqs
     i = F.col("line_no") - 1
     cond = (
@@ -259,7 +289,7 @@ def select_slices(rows: DataFrame, requests: DataFrame, how: str = "inner") -> D
         & (i > F.col("_s"))
         & (F.col("_m").isNull() | (i <= F.col("_s") + F.col("_m")))
     )
-    return rows.where(F.col("line_no") > 1).join(reqs, cond, how).drop("_req_file", "_s", "_m")
+    return rows.join(reqs, cond, how).drop("_req_file", "_s", "_m")
 
 
 def slice_lines(requests: DataFrame, lines: DataFrame) -> DataFrame:

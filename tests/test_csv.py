@@ -138,3 +138,28 @@ def test_load_from_files_on_storage(spark, tmp_path, scratch):
     assert loads.load_csv_slice(spark, raw, csv, "b.csv") == 1
     row = raw.read().first()
     assert (row.product_id, row.user_session, row.event_time) == (99, "s9", t("2026-03-06 00:00:00"))
+
+
+def test_slices_of_kept_lines_skip_what_they_do_not_need(spark, tmp_path):
+    # Made-up CSV files written to disk.
+    files = tmp_path / "in"
+    files.mkdir()
+    for name in ("x.csv", "y.csv"):
+        (files / name).write_text("\n".join([STANDARD] + [f"2026-03-01 00:00:00,view,{i},1,,,,1,s" for i in range(500)]) + "\n")
+    kept = str(tmp_path / "lines")
+    first = EventCsv.from_files(spark, str(files), keep=kept)
+    again = EventCsv.from_files(spark, str(files), keep=kept)
+    assert first.lines.count() == again.lines.count() == 1002
+    assert all("/lines/" in path for path in again.lines.inputFiles())
+    huge = 2**63 - 1
+    reqs = spark.createDataFrame(
+        [(1, "x.csv", 100, 3), (2, "x.csv", 102, 2), (3, "y.csv", huge, huge), (4, "y.csv", 498, None), (5, None, 0, None)],
+        "request_id long, file_name string, skip_rows long, max_rows long",
+    )
+    got = slice_lines(reqs, again.lines)
+    assert sorted((r.request_id, r.line_no) for r in got.collect()) == [(1, 102), (1, 103), (1, 104), (2, 104), (2, 105), (4, 500), (4, 501)]
+    one = slice_lines(reqs.where("request_id = 1"), again.lines)
+    plan = spark._jvm.PythonSQLUtils.explainString(one._jdf.queryExecution(), "formatted")
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert "GreaterThan(line_no,101)" in pushed and "LessThanOrEqual(line_no,104)" in pushed
+    assert slice_lines(reqs.limit(0), again.lines).count() == 0
