@@ -2,6 +2,7 @@
 
 from silverline.plans import drills, runs
 from silverline.plans.backfill import multiset_diff
+from silverline.sources import tables
 from tests.helpers import raw_frame, t
 
 
@@ -113,3 +114,14 @@ def test_batch_filtered_to_nothing_is_written(spark, scratch):
     assert (m.rows_read, m.rows_written, m.rows_rejected) == (2, 0, 0)
     assert wh.silver.read().count() == 0
     assert wh.marks.value("events_hwm") == t("2026-03-01 11:00:01")
+
+
+def test_batch_of_several_tasks_filtered_to_nothing_still_advances_the_mark(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "LEAST_TASK_ROWS", 1)
+    wh = runs.Warehouse.at(spark, scratch("nothing-stored"))
+    runs.run_full_snapshot(spark, raw_frame(spark, LOAD1), wh, cap=2)
+    path = scratch("only-invalid")
+    raw_frame(spark, [_row("11:00:00", "error", "s9"), _row("11:00:01", "wishlist", "s9")]).write.parquet(path)
+    m = runs.run_incremental(spark, spark.read.parquet(path), wh, cap=2)
+    assert (m.rows_read, m.rows_written, m.rows_rejected) == (2, 0, 0)
+    assert wh.marks.value("events_hwm") == t("2026-03-01 11:00:01")
