@@ -60,6 +60,19 @@ def test_late_rows_and_bad_numbers_outside_the_slice(spark, scratch):
     assert sorted((r.request_id, r.line_no) for r in late) == [(2, 3), (3, 2)]
 
 
+def test_late_rows_come_from_the_lines_that_the_loads_parsed(spark, scratch):
+    path = scratch("lines")
+    lines(spark, [("2026-03-02", 1), ("2026-03-01", 2)]).lines.write.parquet(path)
+    csv = EventCsv(spark.read.parquet(path))
+    requests = spark.createDataFrame(
+        [(i, dt.datetime(2026, 4, i), "f", i - 1, 1, True) for i in (1, 2)],
+        "request_id long, requested_at timestamp_ntz, file_name string, skip_rows long, max_rows long, append boolean",
+    )
+    late = loads.late_rows(csv, requests, loads.run_load_requests(spark, raw_table(spark, scratch("late")), csv, requests))
+    assert [(r.request_id, r.product_id) for r in late.collect()] == [(2, 2)]
+    assert late.inputFiles() and not any(path.removeprefix("file:") in f for f in late.inputFiles())
+
+
 def test_lines_keep_their_numbers_when_splits_change(spark, tmp_path):
     path = tmp_path / "big.csv"
     path.write_text("".join(f"{i}\n" for i in range(1, 900_001)))
