@@ -80,9 +80,10 @@ def _stored(keys: DataFrame) -> DataFrame:
 def session_semi_join(clean: DataFrame, accepted: DataFrame) -> DataFrame:
     """Cleaned events whose session key is among ``accepted.session_key``.
 
-    A semi-join: it adds no column and never multiplies a row.
+    A semi-join: it adds no column and never multiplies a row.  Each task holds
+    its share of the keys and passes the events by them, so events are never sorted.
     """
-    accepted = _stored(accepted)
+    accepted = _stored(accepted).hint("shuffle_hash")
     return clean.join(accepted, session_key(clean) == accepted["session_key"], "left_semi")
 
 

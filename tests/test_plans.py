@@ -45,6 +45,11 @@ def test_bot_filter_does_not_shuffle_events(spark, data_dir):
     assert "NOT coalesce(user_session" in text or "NOT (coalesce(user_session" in text or "InSet" in text
 
 
+def test_semi_join_with_accepted_sessions_does_not_sort_events(spark, data_dir):
+    text = plan(jobs.session_semi_join(spark, f"{data_dir}/sf0.001"))
+    assert "ShuffledHashJoin" in text and "Sort " not in text
+
+
 def test_silver_transform_reads_only_needed_columns(spark, data_dir):
     raw = jobs.raw_events(spark, f"{data_dir}/sf0.001")
     text = plan(silver_transform(raw).select("event_date", "product_id"))
