@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from silverline import jobs
 from silverline.operators import cleaning
-from silverline.plans import runs
+from silverline.plans import backfill, runs
 from silverline.plans.transform import silver_transform
+from tests.helpers import raw_frame
 
 
 def plan(df):
@@ -50,6 +51,16 @@ def test_semi_join_with_accepted_sessions_does_not_sort_events(spark, data_dir):
     assert "ShuffledHashJoin" in text and "Sort " not in text
 
 
+def test_replay_reads_only_the_rows_of_each_window(spark, scratch, monkeypatch):
+    sources = []
+    monkeypatch.setattr(runs, "run_full_snapshot", lambda spark, source, *rest: sources.append(source))
+    monkeypatch.setattr(runs, "run_incremental", lambda spark, source, *rest, batch: sources.append(source))
+    raw = raw_frame(spark, [{"event_time": dt.datetime(2026, 3, day), "product_id": day} for day in (1, 2, 2, 5)] + [{"product_id": 9}])
+    backfill.replay(spark, raw, runs.Warehouse.at(spark, scratch("windows")), backfill.daily_cuts("2026-03-02", "2026-03-04"))
+    assert [sorted(r.product_id for r in source.collect()) for source in sources] == [[1], [2, 2], [], [5]]
+    assert all("PartitionFilters: [isnotnull(_window" in plan(source) for source in sources)
+
+
 def test_silver_transform_reads_only_needed_columns(spark, data_dir):
     raw = jobs.raw_events(spark, f"{data_dir}/sf0.001")
     text = plan(silver_transform(raw).select("event_date", "product_id"))
