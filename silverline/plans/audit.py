@@ -12,6 +12,9 @@ from silverline.operators.cleaning import ALLOWED_EVENT_TYPES, basic_clean, over
 from silverline.session import checkpoint_root
 from silverline.sources.tables import CommittedTable
 
+#: Rows of a file that are put in order together, and rows that one task of the layout report gets, about.
+PIECE_ROWS, TASK_ROWS = 50_000, 300_000
+
 COUNTS_SCHEMA = StructType([StructField("source_rows", LongType()), StructField("target_rows", LongType())])
 
 
@@ -39,31 +42,37 @@ def sorted_layout_report(table: CommittedTable) -> DataFrame:
 
     Stored order is file name order, then row position within a file.  A date
     is sorted when no row is smaller in (event_time, product_id) than the row
-    before it: checked within each file (a window per file, so work is
-    bounded by file size) and across consecutive files of the date (a window
-    over one summary row per file).
+    before it: checked within pieces of ``PIECE_ROWS`` rows of a file, so that
+    memory depends neither on the size of files nor on that of the table, and
+    across consecutive pieces of the date (a window over one summary row per piece).
     """
-    rows = table.read(with_files=True).select("event_date", "event_time", "product_id", "file", "row_index")
+    piece = F.floor(F.col("row_index") / PIECE_ROWS).alias("piece")
+    stored = table.read(with_files=True)
+    # Files are numbered by name, one row per file: their paths would be most of what is shuffled.
+    names = stored.select("file").distinct()
+    numbers = names.select("file", F.row_number().over(Window.orderBy("file")).alias("place"))
+    rows = stored.join(F.broadcast(numbers), "file").select("event_date", "event_time", "product_id", "place", piece, "row_index")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-table.count() // TASK_ROWS))
     key = F.struct("event_time", "product_id")
-    in_file = Window.partitionBy("file").orderBy("row_index")
-    with_prev = rows.withColumn("prev", F.lag(key).over(in_file))
-    per_file = with_prev.groupBy("event_date", "file").agg(
+    in_piece = Window.partitionBy("place", "piece").orderBy("row_index")
+    with_prev = rows.repartition(tasks, "place", "piece").withColumn("prev", F.lag(key).over(in_piece))
+    per_piece = with_prev.groupBy("event_date", "place", "piece").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
         F.min_by(key, "row_index").alias("first_key"),
         F.max_by(key, "row_index").alias("last_key"),
-        F.bool_and(F.col("prev").isNull() | (F.col("prev") <= key)).alias("file_sorted"),
+        F.bool_and(F.col("prev").isNull() | (F.col("prev") <= key)).alias("piece_sorted"),
     )
-    across = Window.partitionBy("event_date").orderBy("file")
-    chained = per_file.withColumn("prev_last", F.lag("last_key").over(across)).withColumn(
+    across = Window.partitionBy("event_date").orderBy("place", "piece")
+    chained = per_piece.withColumn("prev_last", F.lag("last_key").over(across)).withColumn(
         "joins_sorted", F.col("prev_last").isNull() | (F.col("prev_last") <= F.col("first_key"))
     )
     return chained.groupBy("event_date").agg(
         F.sum("n").cast("long").alias("row_count"),
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
-        F.bool_and(F.col("file_sorted") & F.col("joins_sorted")).alias("sorted"),
+        F.bool_and(F.col("piece_sorted") & F.col("joins_sorted")).alias("sorted"),
     )
 
 

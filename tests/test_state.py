@@ -2,7 +2,9 @@ import datetime as dt
 
 import pytest
 
+from silverline.operators.conform import conform_silver_types
 from silverline.plans import audit, loads, runs
+from silverline.plans.transform import silver_transform
 from silverline.schema import HWM_SCHEMA, LEDGER_SCHEMA
 from silverline.sources.ledger import RunLedger, UnknownRun, run_history, run_status
 from silverline.sources.marks import MarkStore, current_marks
@@ -91,6 +93,16 @@ def test_sorted_layout(spark, scratch, data_dir):
     assert sum(r.row_count for r in report) == rows.count()
 
 
+def test_layout_report_finds_disorder_between_pieces_of_a_file(spark, scratch, monkeypatch):
+    monkeypatch.setattr(audit, "PIECE_ROWS", 2)
+    for seconds, in_order in (((0, 1, 2, 3), True), ((0, 3, 1, 2), False)):
+        raw = [{"event_time": t(f"2026-03-01 10:00:0{s}"), "event_type": "view", "product_id": i} for i, s in enumerate(seconds)]
+        table = silver_table(spark, scratch("pieces"))
+        silver = conform_silver_types(silver_transform(raw_frame(spark, raw)))
+        table.write(silver.coalesce(1).sortWithinPartitions("event_date", "product_id"), REPLACE)
+        assert [(r.row_count, r.sorted) for r in audit.sorted_layout_report(table).collect()] == [(4, in_order)]
+
+
 def test_failed_replace_keeps_old_rows(spark, scratch):
     table = raw_table(spark, scratch("replace"))
     old = raw_frame(spark, [{"event_type": "view", "product_id": 1}])
