@@ -61,6 +61,14 @@ def test_replay_reads_only_the_rows_of_each_window(spark, scratch, monkeypatch):
     assert all("PartitionFilters: [isnotnull(_window" in plan(source) for source in sources)
 
 
+def test_replay_stores_each_window_in_files_that_tasks_can_share(spark):
+    rows = [{"event_time": dt.datetime(2026, 3, day), "product_id": n} for n in range(20) for day in (1, 2)]
+    stored = backfill._stored_by_window(raw_frame(spark, rows).repartition(4), F.col("event_time"), backfill.daily_cuts("2026-03-02", "2026-03-02"))
+    for window in (1, 2):
+        found = stored.where(F.col("_window") == window)
+        assert found.count() == 20 and found.select("_metadata.file_path").distinct().count() == 4
+
+
 def test_silver_transform_reads_only_needed_columns(spark, data_dir):
     raw = jobs.raw_events(spark, f"{data_dir}/sf0.001")
     text = plan(silver_transform(raw).select("event_date", "product_id"))

@@ -1,6 +1,6 @@
 """The incremental scenario: ties, late rows, empty runs, full rebuilds, failures and retries."""
 
-from silverline.plans import drills, runs
+from silverline.plans import backfill, drills, runs
 from silverline.plans.backfill import multiset_diff
 from silverline.sources import tables
 from tests.helpers import raw_frame, t
@@ -106,6 +106,17 @@ def test_replay_equals_per_batch_transform(spark, scratch):
     assert len(diff) == 8 and all(r.replay_rows > r.full_rows for r in diff)
 
 
+def test_replay_reads_the_state_once(spark, scratch, monkeypatch):
+    wh = runs.Warehouse.at(spark, scratch("replay-state"))
+    reads = []
+    for store, method in ((wh.ledger, "status"), (wh.marks, "current")):
+        monkeypatch.setattr(store, method, lambda method=method, read=getattr(store, method): reads.append(method) or read())
+    raw = raw_frame(spark, [{**LOAD1[0], "event_time": t(f"2026-03-0{day} 10:00:00")} for day in (1, 2, 3)])
+    backfill.replay(spark, raw, wh, backfill.daily_cuts("2026-03-02", "2026-03-03"))
+    assert wh.silver.read().count() == 3 and wh.marks.value("events_hwm") == t("2026-03-03 10:00:00")
+    assert reads.count("status") == 1 and reads.count("current") <= 1
+
+
 def test_batch_filtered_to_nothing_is_written(spark, scratch):
     wh = runs.Warehouse.at(spark, scratch("nothing"))
     runs.run_full_snapshot(spark, raw_frame(spark, LOAD1), wh, cap=2)
